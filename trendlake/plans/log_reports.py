@@ -190,3 +190,33 @@ def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_hitter_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitter_channels(_log(spark, tables_dir))
 
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlake.operators import similarity
+
+    return similarity.near_duplicate_titles(_log(spark, tables_dir))
+
+
+def channel_cotrend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlake.operators import graph
+
+    return graph.channel_cotrend_components(_log(spark, tables_dir))
+
+
+def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlake.operators import models
+
+    return models.category_classifier(_log(spark, tables_dir))
+
+
+def trending_lifetime_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlake.operators import models
+
+    return models.trending_lifetime_model(_log(spark, tables_dir))
+
+
+def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlake.operators import models
+
+    return models.view_forecast(_log(spark, tables_dir))
