@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from trendlake.schemas import record_schema
 
 # An ISO-8601 instant with an explicit zone: date, 'T', time, optional
@@ -27,6 +29,10 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
 
 
+def _ends_an_object(text: Column) -> Column:
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object.
 
@@ -34,19 +40,28 @@ def is_json_object(text: Column) -> Column:
     truncated text, arrays, scalars, `null` and empty input.  The trailing
     brace check rejects text with extra content after the object.
     """
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"),
-        F.lit(False),
-    )
+    return F.coalesce(F.json_object_keys(text).isNotNull() & _ends_an_object(text), F.lit(False))
+
+
+CORRUPT = "_corrupt_record"
 
 
 def parse_json_object(text: Column, schema, options: dict | None = None) -> Column:
     """Parse text under a schema; anything but one complete JSON object gives NULL.
 
     Parsing is permissive: inside a valid object a field of the wrong type is
-    NULL while its siblings keep their values.
+    NULL while its siblings keep their values.  The parser flags every text
+    it could not read cleanly; only those few are checked again with
+    `json_object_keys` to tell a whole object with an odd field from text
+    that is not an object at all, so clean records are parsed once.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, options or JSON_OPTIONS))
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    flagged = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
+    opts = {**JSON_OPTIONS, **(options or {}), "columnNameOfCorruptRecord": CORRUPT}
+    parsed = F.from_json(text, flagged, opts)
+    whole = F.when(parsed[CORRUPT].isNull(), _ends_an_object(text)).otherwise(is_json_object(text))
+    return F.when(parsed.isNotNull() & whole, parsed.dropFields(CORRUPT))
 
 
 def parse_record(text: Column, paths: list[str] | tuple[str, ...] | None = None) -> Column:

@@ -10,6 +10,25 @@ from trendlake.schemas import DEFAULT_TOPIC
 from trendlake.sources.log import MESSAGE_KEY, topic_messages
 
 
+# Reference SQL (DuckDB) for offset_gaps over a `video_log` view.
+OFFSET_GAPS_SQL = """
+WITH per_offset AS (
+    SELECT topic, "partition", "offset", count(*) AS n, min("timestamp") AS t0, max("timestamp") AS t1
+    FROM video_log GROUP BY ALL
+)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS messages, max("offset") - min("offset") + 1 - count(*) AS missing,
+       sum(n - 1) AS duplicate_rows, min(t0) AS first_ts, max(t1) AS last_ts
+FROM per_offset GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for log_dedup's copy counts over a `video_log` view.
+LOG_DEDUP_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM video_log GROUP BY ALL
+"""
+
+
 def log_dedup(log: DataFrame) -> DataFrame:
     """One row per distinct (topic, partition, offset) with how many landed copies it had.
 

@@ -35,6 +35,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
 
 # --- sighting counts ------------------------------------------------------
 
+# Reference SQL (DuckDB) for category_counts over a `video_log` view: one row
+# per distinct message of the topic, the category read from UTF-8 text that
+# is one JSON object, NULL otherwise.
+CATEGORY_COUNTS_SQL = """
+WITH messages AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") value
+    FROM video_log
+    WHERE topic = 'trending_videos'
+),
+texts AS (
+    SELECT TRY(decode(value)) AS s FROM messages
+)
+SELECT CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT'
+            THEN json_extract_string(s, '$.snippet.categoryId') END AS categoryId,
+       count(*) AS count
+FROM texts
+GROUP BY 1
+"""
+
 
 def category_counts(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Trending sightings per categoryId over the whole log; NULL is a group.

@@ -156,3 +156,27 @@ def declared_paths(struct: StructType = VIDEO_RECORD, prefix: str = "") -> list[
         if isinstance(field.dataType, StructType):
             out.extend(declared_paths(field.dataType, path + "."))
     return out
+
+
+# Landed chart-page and detail-response rows, for streaming reads.
+CHART_PAGE_ROW = StructType(
+    [
+        _s("fetch_id", LongType()),
+        _s("poll_id", LongType()),
+        _s("region_code", StringType()),
+        _s("page_token", StringType()),
+        _s("fetched_at", TimestampType()),
+        _s("http_status", IntegerType()),
+        _s("body", StringType()),
+    ]
+)
+
+DETAIL_PAGE_ROW = StructType(
+    [
+        _s("fetch_id", LongType()),
+        _s("video_id", StringType()),
+        _s("fetched_at", TimestampType()),
+        _s("http_status", IntegerType()),
+        _s("body", StringType()),
+    ]
+)

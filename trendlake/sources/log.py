@@ -67,9 +67,24 @@ def offset_filter(starting_offsets: str | dict[int, int] = "earliest") -> Column
     return cond
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer splits than cores.
+
+    JSON parsing is CPU-bound, and a file with one large row group is a
+    single split.  A log of many files already has more splits than cores
+    and is left as it is, so at scale this adds no shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def topic_messages(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Rows of one topic.  Copies are not removed here; callers narrow first."""
-    return log.where(F.col("topic") == topic)
+    return spread(log.where(F.col("topic") == topic))
 
 
 def log_scan(
