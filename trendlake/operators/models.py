@@ -51,6 +51,8 @@ def category_classifier(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
     """
     data = category_training_set(log, topic)
     train = data.where(~F.col("is_holdout") & F.col("actual").isNotNull())
+    if train.isEmpty():
+        return data.select("video_id", "actual", F.lit(None).cast("string").alias("predicted"), "is_holdout")
     features = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{Punct}]+", toLowercase=True),
@@ -124,6 +126,16 @@ def trending_lifetime_model(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataF
     """
     data = lifetime_features(log, topic).withColumn("label", F.col("stays_day").cast("double"))
     train = data.where(F.col("observable") & ~F.col("is_holdout"))
+    if train.isEmpty():
+        return data.select(
+            "video_id",
+            "first_polled_at",
+            "stays_day",
+            "observable",
+            "is_holdout",
+            F.lit(None).cast("double").alias("p_stays_day"),
+            F.lit(None).cast("boolean").alias("predicted"),
+        )
     stages = [
         StringIndexer(inputCol="region", outputCol="region_i", handleInvalid="keep"),
         StringIndexer(inputCol="category", outputCol="category_i", handleInvalid="keep"),
