@@ -98,13 +98,19 @@ def log_scan(
     each appear.  Columns are the log's own, unchanged.
     """
     rows = topic_messages(log, topic).where(offset_filter(starting_offsets))
-    return rows.select(*LOG_COLUMNS).dropDuplicates(MESSAGE_KEY)
+    return rows.select(*LOG_COLUMNS).distinct()
 
 
 def distinct_messages(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop landing copies from rows already narrowed to the needed columns.
 
-    Copies share their whole content, so keeping any one is exact.  Narrowing
-    before this step keeps the shuffle to the few columns a job reads.
+    The narrowed rows must include the message identity (`key`, by default
+    partition and offset).  Copies of a message are identical in every
+    column, so removing whole-row duplicates is exact, and it plans as a
+    hash aggregate on the row with no sort and no per-column buffers.
+    Narrowing first keeps the shuffle to the few columns a job reads.
     """
-    return rows.dropDuplicates(key or ["partition", "offset"])
+    missing = [k for k in (key or ["partition", "offset"]) if k not in rows.columns]
+    if missing:
+        raise ValueError(f"rows lack the message identity columns {missing}")
+    return rows.distinct()
