@@ -156,3 +156,7 @@ def category_counts_titled(spark: SparkSession, tables_dir: str, region: str = "
 
 def csv_export_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_records.csv_export_parse(read_table(spark, tables_dir, EXPORT_LINES))
+
+
+def csv_export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.csv_export_quarantine(read_table(spark, tables_dir, EXPORT_LINES))
