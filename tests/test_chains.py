@@ -88,3 +88,37 @@ def test_chart_pages_of_fifty_and_fifty_one(spark):
         by_poll.setdefault(r.poll_id, set()).add((r.page_no, r.has_next))
     assert by_poll[1] == {(0, False)}
     assert by_poll[2] == {(0, True), (1, False)}
+
+
+def test_collect_matches_python_walk(spark, data_root):
+    import pyarrow.parquet as pq
+
+    d = f"{data_root}/sf0.1"
+    rows = pq.read_table(f"{d}/chart_pages.parquet").to_pylist()
+    newest = {}
+    for r in rows:
+        k = (r["poll_id"], r["page_token"])
+        if k not in newest or (r["fetched_at"], r["fetch_id"]) > (newest[k]["fetched_at"], newest[k]["fetch_id"]):
+            newest[k] = r
+    want = set()
+    for (poll, token), first in newest.items():
+        if token is not None:
+            continue
+        page, seen, pos, page_no = first, set(), 0, 0
+        while page is not None:
+            try:
+                body = json.loads(page["body"]) if page["http_status"] == 200 else None
+            except ValueError:
+                body = None
+            if not isinstance(body, dict) or not isinstance(body.get("items"), list):
+                break
+            for item in body["items"]:
+                pos += 1
+                want.add((poll, pos, page_no, item.get("id") if isinstance(item, dict) else None))
+            nxt = body.get("nextPageToken")
+            if not nxt or nxt in seen:
+                break
+            seen.add(nxt)
+            page, page_no = newest.get((poll, nxt)), page_no + 1
+    got = chains.chart_collect(spark.read.parquet(f"{d}/chart_pages.parquet")).collect()
+    assert {(r.poll_id, r.chart_pos, r.page_no, r.video_id) for r in got} == want
