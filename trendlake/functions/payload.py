@@ -9,19 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 from trendlake.schemas import record_schema
 
 # An ISO-8601 instant with an explicit zone: date, 'T', time, optional
 # fraction, then 'Z' or an hour:minute offset.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # JSON parser options: timestamps are accepted only as ISO instants with a
 # zone, so a local or free-form time parses to NULL instead of being guessed.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"}
 
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -29,39 +27,27 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
 
 
-def _ends_an_object(text: Column) -> Column:
-    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-
-
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object.
+    """True when the text is one complete JSON object and nothing else.
 
-    `json_object_keys` reads the whole outer object and gives NULL for
-    truncated text, arrays, scalars, `null` and empty input.  The trailing
-    brace check rejects text with extra content after the object.
+    As the only element of an array, the text must leave an array of length
+    one, which rules out truncated text, a second value and bare NaN.  Text that
+    closes the array itself is told apart by a second element after it.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull() & _ends_an_object(text), F.lit(False))
-
-
-CORRUPT = "_corrupt_record"
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    whole = alone & F.when(text.rlike(r"\}\s*\]\s*,"), followed).otherwise(True)
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & whole, F.lit(False))
 
 
 def parse_json_object(text: Column, schema, options: dict | None = None) -> Column:
     """Parse text under a schema; anything but one complete JSON object gives NULL.
 
     Parsing is permissive: inside a valid object a field of the wrong type is
-    NULL while its siblings keep their values.  The parser flags every text
-    it could not read cleanly; only those few are checked again with
-    `json_object_keys` to tell a whole object with an odd field from text
-    that is not an object at all, so clean records are parsed once.
+    NULL while its siblings keep their values.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    flagged = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
-    opts = {**JSON_OPTIONS, **(options or {}), "columnNameOfCorruptRecord": CORRUPT}
-    parsed = F.from_json(text, flagged, opts)
-    whole = F.when(parsed[CORRUPT].isNull(), _ends_an_object(text)).otherwise(is_json_object(text))
-    return F.when(parsed.isNotNull() & whole, parsed.dropFields(CORRUPT))
+    parsed = F.from_json(text, schema, {**JSON_OPTIONS, **(options or {})})
+    return F.when(is_json_object(text), parsed)
 
 
 def parse_record(text: Column, paths: list[str] | tuple[str, ...] | None = None) -> Column:

@@ -226,16 +226,20 @@ def snapshot_versions(detail_pages: DataFrame) -> DataFrame:
 # --- category dimension ---------------------------------------------------
 
 
-def category_items(category_pages: DataFrame) -> DataFrame:
-    """Items of usable category-list responses for known regions, last item per id kept."""
+def category_responses(category_pages: DataFrame) -> DataFrame:
+    """Usable category-list responses of known regions, with their items."""
     parsed = category_pages.where(F.col("http_status") == 200).select(
         "fetch_id",
         "fetched_at",
         trimmed_upper(F.col("region_code")).alias("region_code"),
-        parse_json_object(F.col("body"), CATEGORY_SCHEMA).alias("page"),
+        parse_json_object(F.col("body"), CATEGORY_SCHEMA)["items"].alias("items"),
     )
-    parsed = parsed.where(F.col("region_code").isin(*REGION_CODES) & F.col("page.items").isNotNull())
-    items = parsed.select("fetch_id", "fetched_at", "region_code", F.posexplode("page.items").alias("pos", "it"))
+    return parsed.where(F.col("region_code").isin(*REGION_CODES) & F.col("items").isNotNull())
+
+
+def category_items(responses: DataFrame) -> DataFrame:
+    """Items of category-list responses, the last item of a repeated id kept."""
+    items = responses.select("fetch_id", "fetched_at", "region_code", F.posexplode("items").alias("pos", "it"))
     items = items.where(F.col("it.id").isNotNull())
     last = items.groupBy("fetch_id", "fetched_at", "region_code", F.col("it.id").alias("category_id")).agg(
         F.max_by(F.struct(F.col("it.snippet.title").alias("title"), F.col("it.snippet.assignable").alias("assignable")), "pos").alias("x")
@@ -244,16 +248,14 @@ def category_items(category_pages: DataFrame) -> DataFrame:
 
 
 def category_titles(category_pages: DataFrame) -> DataFrame:
-    """Id-to-title mapping of each region's newest category list, as rows and as a map."""
-    items = category_items(category_pages)
-    newest = items.groupBy("region_code").agg(F.max(F.struct(*NEWEST)).alias("n"))
-    chosen = items.join(
-        newest,
-        (items["region_code"] == newest["region_code"])
-        & (items["fetched_at"] == F.col("n.fetched_at"))
-        & (items["fetch_id"] == F.col("n.fetch_id")),
-        "left_semi",
+    """Id-to-title mapping of each region's newest category list, as rows and as a map.
+
+    A region whose newest list is empty has no rows.
+    """
+    newest = category_responses(category_pages).groupBy("region_code").agg(
+        F.max(F.struct(*NEWEST, "items")).alias("r")
     )
+    chosen = category_items(newest.select("region_code", "r.fetched_at", "r.fetch_id", "r.items"))
     maps = chosen.groupBy("region_code").agg(
         F.map_from_entries(F.collect_list(F.struct("category_id", "title"))).alias("titles")
     )
@@ -262,7 +264,7 @@ def category_titles(category_pages: DataFrame) -> DataFrame:
 
 def category_dimension(category_pages: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Current title and assignable flag per region and category; newer fetches win."""
-    items = category_items(category_pages).select(
+    items = category_items(category_responses(category_pages)).select(
         "region_code", "category_id", "title", "assignable", "fetched_at", "fetch_id"
     )
     if current is not None:

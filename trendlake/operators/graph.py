@@ -28,11 +28,11 @@ def cotrend_edges(log: DataFrame, topic: str = DEFAULT_TOPIC, top: int = 10) ->
     )
 
 
-def bipartite_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def bipartite_components(edges: DataFrame) -> DataFrame:
     """Least channel id of each channel's component over a poll-channel edge list."""
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select("channel_id").distinct().withColumn("component", F.col("channel_id")))
-    for _ in range(max_rounds):
+    while True:
         poll_labels = edges.join(labels, "channel_id").groupBy("poll_id").agg(F.min("component").alias("poll_label"))
         offered = edges.join(poll_labels, "poll_id").groupBy("channel_id").agg(F.min("poll_label").alias("offer"))
         updated = labels.join(offered, "channel_id", "left").select(
@@ -40,12 +40,16 @@ def bipartite_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.least("component", F.coalesce("offer", "component")).alias("component"),
             (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("_changed"),
         )
+        # A channel also takes its label's own label, so long chains halve each round.
+        onward = updated.select(F.col("channel_id").alias("component"), F.col("component").alias("onward"))
+        updated = updated.join(onward, "component").select(
+            "channel_id", F.col("onward").alias("component"), (F.col("_changed") | (F.col("onward") < F.col("component"))).alias("_changed")
+        )
         updated = cut_lineage(updated)
         changed = updated.where("_changed").limit(1).count() > 0
         labels = updated.drop("_changed")
         if not changed:
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def channel_cotrend_components(log: DataFrame, topic: str = DEFAULT_TOPIC, top: int = 10) -> DataFrame:

@@ -8,6 +8,10 @@ NULL group instead of disappearing.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +100,7 @@ def judge_messages(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     JSON number is a bad counter even though the record keeps its digits.
     """
     text = utf8_text(F.col("value"))
-    viewcount_number = parse_json_object(text, "statistics STRUCT<viewCount: BIGINT>")
+    viewcount_number = parse_json_object(text, "statistics STRUCT<viewCount: DOUBLE>")
     rows = topic_messages(log, topic).select(
         *IDENTITY,
         "timestamp",
@@ -159,53 +163,42 @@ def write_validated(judged: DataFrame, path: str, mode: str = "overwrite") -> tu
 DECLARED = frozenset(declared_paths(VIDEO_RECORD))
 
 
-def _no_paths() -> Column:
-    return F.array().cast("array<string>")
-
-
-def _key_paths(obj: Column, prefix: Column, depth: int) -> Column:
-    """All dotted key paths of a JSON object, walking nested objects `depth` levels.
-
-    Each level pairs every key with its child's JSON text once, so a child is
-    extracted a single time however many of its own keys are walked.
-    """
-    keys = F.array_distinct(F.json_object_keys(obj))
-    if depth == 1:
-        return F.transform(keys, lambda k: F.concat(prefix, k))
-    children = F.transform(
-        keys,
-        lambda k: F.struct(
-            k.alias("k"),
-            F.call_function("get_json_object", obj, F.concat(F.lit("$['"), k, F.lit("']"))).alias("c"),
-        ),
-    )
-
-    def walk(child: Column) -> Column:
-        here = F.concat(prefix, child["k"])
-        deeper = F.when(
-            child["c"].startswith('{"'),
-            _key_paths(child["c"], F.concat(here, F.lit(".")), depth - 1),
+def _key_paths(text: str) -> set[str]:
+    """Dotted names from the top of a JSON object through nested objects, at any depth."""
+    found, todo = set(), [("", json.loads(text, strict=False))]
+    while todo:
+        prefix, value = todo.pop()
+        for name, child in value.items():
+            found.add(prefix + name)
+            if isinstance(child, dict):
+                todo.append((f"{prefix}{name}.", child))
+    return found
+
+
+def _undeclared_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            (offset, path)
+            for offset, text in zip(batch.column(0).to_pylist(), batch.column(1))
+            for path in _key_paths(text.as_py()) - DECLARED
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([o for o, _ in rows], pa.int64()), pa.array([p for _, p in rows], pa.string())], names=["offset", "path"]
         )
-        return F.concat(F.array(here), F.coalesce(deeper, _no_paths()))
-
-    return F.flatten(F.transform(children, walk))
 
 
-def schema_drift_fields(log: DataFrame, topic: str = DEFAULT_TOPIC, max_depth: int = 6) -> DataFrame:
+def schema_drift_fields(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Field paths found in records that the declared schema does not hold.
 
-    Each record's key paths are gathered in one projection that walks nested
-    objects (arrays are not entered), so the log is read and parsed once and
-    only (path, offset) pairs reach the shuffle.  Only values that are one
-    complete UTF-8 JSON object are walked.
+    Nested objects are walked at any depth; arrays are not entered.  Only values
+    that are one complete UTF-8 JSON object are walked, and only undeclared
+    paths leave the walk.
     """
     text = utf8_text(F.col("value"))
     rows = distinct_messages(topic_messages(log, topic).select(*IDENTITY, text.alias("text")))
-    walked = rows.where(is_json_object(F.col("text"))).select(
-        "offset",
-        F.explode(F.array_distinct(_key_paths(F.col("text"), F.lit(""), max_depth))).alias("path"),
+    undeclared = rows.where(is_json_object(F.col("text"))).select("offset", "text").mapInArrow(
+        _undeclared_paths, "offset long, path string"
     )
-    undeclared = walked.where(~F.col("path").isin(sorted(DECLARED)))
     return undeclared.groupBy("path").agg(
         F.count("*").alias("messages"),
         F.min("offset").alias("first_offset"),

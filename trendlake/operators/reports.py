@@ -30,7 +30,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
     """Join on one key where NULL matches NULL (the NULL category is a real group)."""
     r = right.withColumnRenamed(key, "_rkey")
     joined = left.join(r, left[key].eqNullSafe(r["_rkey"]), how)
-    return joined.drop("_rkey")
+    return joined.withColumn(key, F.coalesce(key, "_rkey")).drop("_rkey")
 
 
 # --- sighting counts ------------------------------------------------------
@@ -242,14 +242,14 @@ def channel_concentration(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFra
         F.sum("n").alias("entries"),
         F.count("channelId").alias("channels"),
         F.max(F.when(named, F.col("n"))).alias("top"),
-        F.sum(F.when(named, F.col("n") * F.col("n"))).alias("sumsq"),
+        F.sum(F.when(named, F.pow(F.col("n").cast("double"), 2))).alias("sumsq"),
     )
     return totals.select(
         "region",
         "entries",
         "channels",
         F.coalesce(F.col("top") / F.col("entries"), F.lit(0.0)).alias("top_share"),
-        F.coalesce(F.col("sumsq") / (F.col("entries") * F.col("entries")), F.lit(0.0)).alias("hhi"),
+        F.coalesce(F.col("sumsq") / F.pow(F.col("entries").cast("double"), 2), F.lit(0.0)).alias("hhi"),
     )
 
 

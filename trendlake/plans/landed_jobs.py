@@ -58,14 +58,18 @@ def duplicate_chart_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_charts(chart_pages: DataFrame, log_path: str, prior_log: DataFrame | None, regions=("FR",)) -> DataFrame:
     """Publish every reachable item of the chosen regions' polls to the log; returns the items.
 
-    Each message carries the poll, region and chart position as headers
-    beside the item's JSON text, and no key.
+    Each message carries the poll, its time, region and chart position as headers
+    beside the item's JSON text, and no key.  Reached pages without a list of
+    items go to a quarantine table beside the log, with the reason.
     """
-    items = chains.chart_ingest_items(chart_pages, regions)
+    items, failed = chains.chart_ingest_items(chart_pages, regions)
+    quarantined_responses(failed).write.mode("append").parquet(f"{log_path}_quarantine")
+    polled_at = F.date_format("polled_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     headers = F.array(
         F.struct(F.lit("region").alias("key"), F.encode("region_code", "UTF-8").alias("value")),
         F.struct(F.lit("poll_id").alias("key"), F.encode(F.col("poll_id").cast("string"), "UTF-8").alias("value")),
         F.struct(F.lit("chart_pos").alias("key"), F.encode(F.col("chart_pos").cast("string"), "UTF-8").alias("value")),
+        F.struct(F.lit("polled_at").alias("key"), F.encode(polled_at, "UTF-8").alias("value")),
     )
     rows = to_log_rows(items.withColumn("text", F.col("value")), prior_log=prior_log, headers=headers)
     append_to_log(rows, log_path)

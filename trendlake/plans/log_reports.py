@@ -29,10 +29,6 @@ def payload_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.payload_encode(_log(spark, tables_dir))
 
 
-def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.payload_quarantine(_log(spark, tables_dir))
-
-
 def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.schema_drift_fields(_log(spark, tables_dir))
 

@@ -58,6 +58,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def complete_versions(spark: SparkSession, root: str, parts: tuple[str, ...] = ("",)) -> list[int]:
     """Numbers of the versions under `root` whose every part has a `_SUCCESS` marker."""
     p, fs = _fs(spark, root)
