@@ -18,17 +18,22 @@ from trendlake.tables import read_table
 from trendlake.workspace import run_folder
 
 
+def with_text(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, so that no column of docs clashes with a result."""
+    return docs.select("text", F.struct(*docs.columns).alias("row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those that fit no language clearly."""
     model = language.train(docs)
-    found = language.identify(docs, model, keep=docs.columns)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= language.AMBIGUOUS)).select(docs.columns)
+    found = language.identify(with_text(docs), model, keep=["row"])
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= language.AMBIGUOUS)).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_texts(docs, model, keep=docs.columns).where("predicted = 0").select(docs.columns)
+    return toxicity.score_texts(with_text(docs), model, keep=["row"]).where("predicted = 0").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
