@@ -48,18 +48,14 @@ def normalised_words(text: Column) -> Column:
 
 
 def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words; of a single word, that word."""
-    pairs = F.zip_with(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda a, b: F.concat_ws(" ", a, b),
-    )
-    return F.array_distinct(F.when(F.size(words) == 1, words).otherwise(pairs))
+    """All pairs of neighbouring words."""
+    one_less = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, one_less), F.slice(words, 2, one_less), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _template_pairs(notice: str) -> list[str]:
     words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])} or set(words))
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
 def scan_licenses(
@@ -74,30 +70,45 @@ def scan_licenses(
     Returns (id, license, dice, passage) for each line or block whose best
     template reaches the threshold.  Of equally good templates, the last licence
     name in alphabetical order wins.  A notice that a text repeats gives a row
-    each time.  Null and empty texts have no passages.  Repeated rows and null
-    ids are scanned like any other.
+    each time; within a passage, a repeated pair matches once.  A passage over
+    four times as long as the longest template is no notice.  Null and empty
+    texts have no passages.  Repeated rows and null ids are scanned like any
+    other.
     """
     templates = [(name, _template_pairs(text)) for name, text in notices]
+    known = sorted({pair for _, pairs in templates for pair in pairs})
     bound = (2 - threshold) / threshold
     least = min(len(p) for _, p in templates) / bound
     most = max(len(p) for _, p in templates) * bound
+    longest = 4 * max(len(text) for _, text in notices)
 
     blocks = F.filter(F.split(text_col, r"\n\s*\n"), lambda block: F.contains(block, F.lit("\n")))
-    passages = docs.select(F.col(id_col).alias("id"), F.explode(F.concat(F.split(text_col, "\n"), blocks)).alias("passage"))
-    passages = passages.select("id", "passage", normalised_words(F.col("passage")).alias("words"))
-    # A word pair needs two words, so the word count bounds the number of pairs before any is built.
-    passages = passages.where(F.size("words") >= least).select("id", "passage", word_pairs(F.col("words")).alias("pairs"))
-    passages = passages.where(F.size("pairs").between(least, most))
+    passages = F.filter(F.concat(F.split(text_col, "\n"), blocks), lambda p: F.length(p) <= longest)
+    # Each step works on the list that the one before it left, so nothing is computed twice.
+    worded = F.transform(passages, lambda p: F.struct(p.alias("passage"), normalised_words(p).alias("words")))
+    sized = F.filter(worded, lambda p: (F.size(p["words"]) - 1).between(least, most))
+    shared = F.transform(
+        sized,
+        lambda p: F.struct(
+            p["passage"].alias("passage"),
+            (F.size(p["words"]) - 1).alias("size"),
+            F.filter(word_pairs(p["words"]), lambda pair: pair.isin(known)).alias("shared"),
+        ),
+    )
+    # Two sets this alike share at least this part of either.
+    likely = F.filter(shared, lambda p: F.size(p["shared"]) * bound >= p["size"])
+    found = docs.select(F.col(id_col).alias("id"), F.explode(likely).alias("p")).select("id", "p.*")
 
     def dice(name: str, pairs: list[str]) -> Column:
-        size = F.size("pairs")
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        close = size.between(len(pairs) / bound, len(pairs) * bound)
-        return F.struct(F.when(close, 2.0 * shared / (size + len(pairs))).otherwise(0.0).alias("dice"), F.lit(name).alias("license"))
+        close = F.col("size").between(len(pairs) / bound, len(pairs) * bound)
+        same = F.size(F.array_intersect("shared", F.array(*map(F.lit, pairs))))
+        return F.struct(
+            F.when(close, 2.0 * same / (F.col("size") + len(pairs))).otherwise(0.0).alias("dice"), F.lit(name).alias("license")
+        )
 
     best = F.greatest(*(dice(name, pairs) for name, pairs in templates))
     return (
-        passages.select("id", "passage", best.alias("best"))
+        found.select("id", "passage", best.alias("best"))
         .where(F.col("best.dice") >= threshold)
         .select(F.col("id").alias(id_col), "best.license", "best.dice", "passage")
     )
