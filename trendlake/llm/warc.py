@@ -42,15 +42,8 @@ def write_archive(
         "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("bytes")
     )
     first = work.groupBy("digest").agg(F.min("id").alias("first"))
-    # The copy with the smallest id brings the payload; rows repeating that id bring it again and are dropped.
-    bring = work.select("id", "digest", "payload").join(
-        first.select(F.col("first").alias("id"), "digest"), ["id", "digest"], "left_semi"
-    )
-    nameless = work.where("id is null").select("id", "digest", "payload").join(
-        first.where("first is null").select("digest"), "digest", "left_semi"
-    )
-    once = bring.select("digest", "payload").union(nameless.select("digest", "payload"))
-    once.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    # Copies are equal, so each task sends on one of them only.
+    work.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
 
     revisit = (F.col("bytes") >= MIN_REVISIT_BYTES) & ~F.col("id").eqNullSafe(F.col("first"))
     safe_url = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", " ", "%20"), "\r", "%0D"), "\n", "%0A")
