@@ -84,7 +84,7 @@ class LanguageModel:
 
 def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        features = [ngram_features(t.as_py()).astype(np.float32).tobytes() for t in batch.column(1)]
+        features = [ngram_features(t.as_py()).astype(np.float16).tobytes() for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary())], names=["lang", "features"])
 
 
@@ -92,7 +92,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     """Fit a model on up to about `per_language` different texts of each language.
 
     The sample is chosen by a hash of the text, so copies count once.  Rows
-    without a language or text are left out.  The sample's features, 16 KB a
+    without a language or text are left out.  The sample's features, 8 KB a
     text, are gathered on the driver, where all bits are fitted in one ridge
     regression.
     """
@@ -106,21 +106,25 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     share = {row.lang: min(steps, steps * per_language // max(row.texts, 1)) for row in sizes}
     limit = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))[F.col("lang")]
     sample = usable.where(F.pmod("hash", F.lit(steps)) < limit).dropDuplicates(["lang", "hash"]).select("lang", "text")
-    rows = sample.mapInArrow(_featurise, "lang string, features binary").toArrow().sort_by([("lang", "ascending"), ("features", "ascending")])
+    rows = sample.mapInArrow(_featurise, "lang string, features binary").toArrow()
 
     languages = sorted(share)
     known = np.array([languages.index(x) for x in rows["lang"].to_pylist()], dtype=np.int64)
     inputs = np.ones((len(known), BUCKETS + 1), dtype=np.float32)
     for k, features in enumerate(rows["features"]):
-        inputs[k, :-1] = np.frombuffer(features.as_py(), dtype=np.float32)
+        inputs[k, :-1] = np.frombuffer(features.as_py(), dtype=np.float16)
+    del rows
     codes = codewords(len(languages))
     targets = codes[known]
-    balance = (1 / np.sqrt(np.bincount(known, minlength=len(languages))[known]))[:, None]
-    balance *= np.sqrt(len(known) / len(languages))
-    weighted = (inputs * balance).astype(np.float32)
+    # Every language weighs the same, however many texts it has.
+    balance = np.sqrt(len(known) / len(languages) / np.bincount(known, minlength=len(languages))[known])[:, None]
     # With fewer texts than features, the dual form is the smaller system.
-    kernel = (weighted @ weighted.T).astype(np.float64)
-    weights = weighted.T @ np.linalg.solve(kernel + 0.1 * np.eye(len(known)), targets * balance)
+    kernel = (inputs @ inputs.T).astype(np.float64)
+    kernel *= balance
+    kernel *= balance.T
+    kernel[np.diag_indices(len(known))] += 0.1
+    weights = inputs.T @ (balance * np.linalg.solve(kernel, targets * balance))
+    del kernel
     right = ((inputs @ weights > 0) == (targets > 0)).mean(axis=0) if codes.shape[1] else np.zeros(0)
     trust = np.maximum(right - 0.5, 0.01)
     return LanguageModel(languages, codes, weights, trust / trust.sum() if len(trust) else trust)
