@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.bitmap import key_bitmap, may_hold
 from trendlake.llm.storage import stored
 from trendlake.llm.words import chain, hash_words, plain_tokens
 
@@ -26,7 +27,6 @@ UNITS = (
 ).split()
 
 WINDOW = 5
-FILTER_BITS = 1 << 23
 
 _UNITS = np.unique(hash_words(UNITS))
 _NUMBER, _NAME, _UNIT = hash_words(["numberslot", "nameslot", "unitslot"])
@@ -61,8 +61,7 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> It
             # Slots alone, as in a table of figures, say nothing about a question.
             told = np.convolve(~slot, np.ones(WINDOW, dtype=np.int64), "valid") >= 2
             if wanted is not None:
-                bit = windows % np.uint64(FILTER_BITS)
-                told &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                told &= may_hold(wanted, windows)
             for at in np.flatnonzero(told):
                 within = slot[at : at + WINDOW]
                 slots = np.where(within, values[at : at + WINDOW], 0).view(np.int64) if within.any() else None
@@ -72,22 +71,6 @@ def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> It
         yield pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds)], names=["id", "place", "window", "slots"])
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bitmap of the windows in a partition."""
-    marks = np.zeros(FILTER_BITS, dtype=bool)
-    for batch in batches:
-        marks[batch.column(0).to_numpy().view(np.uint64) % np.uint64(FILTER_BITS)] = True
-    yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marks, bitorder="little").tobytes()])], names=["bits"])
-
-
-def _window_filter(items: DataFrame) -> np.ndarray:
-    """A bitmap of all benchmark windows; 1 MB however large the benchmark is."""
-    wanted = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for row in items.select("window").coalesce(8).mapInArrow(_mark, "bits binary").collect():
-        wanted |= np.frombuffer(row.bits, dtype=np.uint8)
-    return wanted
-
-
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -113,7 +96,7 @@ def find_benchmark_items(
     both.append(("item", benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))))
     texts, item_texts = (df.where("id is not null") for _, df in both)
     items = stored(item_texts.mapInArrow(lambda batches: _windows(batches, None), _WINDOWS), "benchmark")
-    wanted = _window_filter(items)
+    wanted = key_bitmap(items.select("window"))
     found = texts.mapInArrow(lambda batches: _windows(batches, wanted), _WINDOWS)
 
     items = items.select(

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.bitmap import key_bitmap, may_hold
 from trendlake.llm.components import component_labels
 from trendlake.llm.storage import stored
 from trendlake.llm.words import mix, shingles, spaced_words
@@ -82,8 +83,10 @@ def _sign(batches: Iterator[pa.RecordBatch], length: int, bands: int, rows: int)
         )
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch], length: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sets of the documents whose ids the bitmap lets through."""
     for batch in batches:
+        batch = batch.filter(pa.array(may_hold(wanted, batch.column(0).to_numpy())))
         sets = [shingles(spaced_words(t.as_py()), length).tobytes() for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
@@ -204,9 +207,12 @@ def near_duplicates(
         "candidates",
     )
     wanted = likely.select("id").union(likely.select("pivot")).distinct()
+    # Texts stay where they are: only the sets of candidates are shuffled.
+    bitmap = key_bitmap(wanted)
     sets = stored(
-        work.join(wanted, "id", "left_semi")
-        .mapInArrow(lambda batches: _shingle_sets(batches, shingle_words), "id long, shingles binary")
+        work.where("id is not null")
+        .mapInArrow(lambda batches: _shingle_sets(batches, shingle_words, bitmap), "id long, shingles binary")
+        .join(wanted, "id", "left_semi")
         .groupBy("id")
         .agg(F.first("shingles").alias("shingles")),
         "shingles",
