@@ -193,13 +193,17 @@ def video_lookup(log: DataFrame, requested: DataFrame, topic: str | None = None)
     return found.select("video_id", "offset", "title", "channelId", "categoryId", "viewCount")
 
 
-def snapshot_versions(detail_pages: DataFrame) -> DataFrame:
-    """Validity intervals of each video's (title, category) from its detail fetches.
+def title_fetches(detail_pages: DataFrame) -> DataFrame:
+    """What each usable detail fetch says of a video's title and category."""
+    return detail_fetches(detail_pages).select("video_id", "fetch_id", "fetched_at", "title", "category_id").distinct()
+
+
+def snapshot_versions(fetches: DataFrame) -> DataFrame:
+    """Validity intervals of each video's (title, category) from its `title_fetches`.
 
     Consecutive fetches with equal values (NULL equal to NULL) form one
     version; valid_to is the next version's start.
     """
-    fetches = detail_fetches(detail_pages).select("video_id", "fetch_id", "fetched_at", "title", "category_id")
     order = Window.partitionBy("video_id").orderBy(*NEWEST)
     prev_title = F.lag("title").over(order)
     prev_cat = F.lag("category_id").over(order)

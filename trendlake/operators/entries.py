@@ -33,8 +33,8 @@ def _fields(paths) -> dict[str, str]:
     return {field_alias(p): p for p in paths}
 
 
-def chart_entries(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataFrame:
-    """One row per (poll_id, chart_pos): the entry with the lowest offset.
+def charted_messages(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataFrame:
+    """Messages that place a video on a chart, landing copies and retries included.
 
     Columns: poll_id, chart_pos, region, polled_at, offset, partition,
     timestamp, video_id and one column per requested record path (named by
@@ -61,7 +61,7 @@ def chart_entries(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataF
     parsed = headed.select(
         "poll_id", "chart_pos", "region", "polled_at", "offset", "partition", "timestamp", record.alias("data")
     )
-    flat = parsed.select(
+    return parsed.select(
         "poll_id",
         "chart_pos",
         "region",
@@ -72,6 +72,12 @@ def chart_entries(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataF
         F.col("data.id").alias("video_id"),
         *(F.col("data." + p).alias(a) for a, p in fields.items()),
     ).where(F.col("video_id").isNotNull())
+
+
+def chart_entries(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataFrame:
+    """One row per (poll_id, chart_pos): the charted message with the lowest offset."""
+    fields = _fields(paths)
+    flat = charted_messages(log, topic, paths)
     carried = ["region", "polled_at", "offset", "partition", "timestamp", "video_id", *fields]
     first = flat.groupBy("poll_id", "chart_pos").agg(
         F.min_by(F.struct(*carried), F.struct("offset", "partition")).alias("e")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.payload import parse_record, utf8_text
 from trendlake.schemas import DEFAULT_TOPIC
+from trendlake.sources.landed import parsed_pages
 from trendlake.sources.log import MESSAGE_KEY, topic_messages
 
 
@@ -53,6 +54,22 @@ def log_compaction(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return latest.select("video_id", "m.partition", "m.offset", "m.timestamp", "m.value")
 
 
+def removed_videos(detail_pages: DataFrame) -> DataFrame:
+    """Videos whose newest answered details request returned no item; failed requests prove nothing."""
+    answered = parsed_pages(detail_pages).where("usable").select(
+        "video_id", "fetched_at", "fetch_id", (F.size("page.items") == 0).alias("gone")
+    )
+    newest = answered.groupBy("video_id").agg(F.max(F.struct("fetched_at", "fetch_id", "gone")).alias("r"))
+    return newest.where("r.gone").select("video_id", F.col("r.fetched_at").alias("checked_at"))
+
+
+def messages_of_videos(log: DataFrame, videos: DataFrame) -> DataFrame:
+    """Identities of the messages whose record or key names one of the videos, once per video."""
+    named = F.array(parse_record(utf8_text(F.col("value")), ["id"])["id"], utf8_text(F.col("key")))
+    owners = log.select(*MESSAGE_KEY, F.explode(F.array_distinct(F.array_compact(named))).alias("video_id"))
+    return owners.join(videos.select("video_id"), "video_id", "left_semi").distinct()
+
+
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Offset range, message count, missing offsets and landing copies per topic and partition.
 

@@ -8,7 +8,7 @@ shuffle.  Windows run only over already-aggregated, small-per-key tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.payload import digits_to_long
@@ -276,19 +276,26 @@ def hourly_category_series(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFr
     )
 
 
-def sliding_counts(messages: DataFrame, length: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    """Messages per category in sliding windows of message time, aligned to the epoch."""
+SLIDE = "5 minutes"
+
+
+def sliding_counts(rows: DataFrame, total: Column) -> DataFrame:
+    """The total of rows per category in one-hour windows of their timestamp, one every `SLIDE` from the epoch."""
     return (
-        messages.groupBy(F.window("timestamp", length, slide).alias("w"), "categoryId")
-        .agg(F.count("*").alias("messages"))
+        rows.groupBy(F.window("timestamp", "1 hour", SLIDE).alias("w"), "categoryId")
+        .agg(total.alias("messages"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "categoryId", "messages")
     )
 
 
 def sliding_category_counts(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Messages per category in one-hour windows sliding every five minutes."""
+    """Messages per category in one-hour windows sliding every five minutes.
+
+    Messages are counted by five-minute slot first, so only slots are copied into their twelve windows.
+    """
     parsed = parsed_messages(log, topic, ["snippet.categoryId"], keep=("partition", "offset", "timestamp"))
-    return sliding_counts(parsed)
+    slots = parsed.groupBy(F.window("timestamp", SLIDE)["start"].alias("timestamp"), "categoryId").agg(F.count("*").alias("messages"))
+    return sliding_counts(slots, F.sum("messages"))
 
 
 # --- tags and hashtags ----------------------------------------------------

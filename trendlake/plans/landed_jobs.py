@@ -118,12 +118,48 @@ def search_hit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+HISTORY_PARTS = ("received", "fetches", "history")
+
+
+def merge_snapshot_history(detail_pages: DataFrame, root: str) -> None:
+    """Merge detail fetches not merged before into the title history at `root`.
+
+    A run stores what it read and the whole history of the videos it touched,
+    worked out from all their fetches, so a late fetch corrects earlier
+    versions.  Histories of other videos are neither read nor written.  A run
+    counts once its last part is complete.
+    """
+    spark = detail_pages.sparkSession
+    runs = sink.complete_versions(spark, root, HISTORY_PARTS)
+    stored = lambda part: spark.read.parquet(*(f"{sink.version_path(root, v)}/{part}" for v in runs))
+    fresh = detail_pages.join(stored("received"), "fetch_id", "left_anti") if runs else detail_pages
+    if fresh.isEmpty():
+        return
+    run = runs[-1] + 1 if runs else 1
+    path = sink.version_path(root, run)
+    fresh.select("fetch_id").distinct().write.mode("overwrite").parquet(path + "/received")
+    catalog.title_fetches(fresh).write.mode("overwrite").parquet(path + "/fetches")
+    fetches = touched = spark.read.parquet(path + "/fetches")
+    if runs:
+        videos = touched.select("video_id").distinct()
+        fetches = touched.unionByName(stored("fetches").join(videos, "video_id", "left_semi"))
+    history = catalog.snapshot_versions(fetches).withColumn("run", F.lit(run))
+    history.write.mode("overwrite").parquet(path + "/history")
+
+
+def read_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """The current history: for each video, what the last run that touched it stored."""
+    runs = sink.complete_versions(spark, root, HISTORY_PARTS)
+    rows = spark.read.parquet(*(f"{sink.version_path(root, v)}/history" for v in runs))
+    last = rows.groupBy("video_id").agg(F.max("run").alias("run"))
+    return rows.join(last, ["video_id", "run"], "left_semi").drop("run")
+
+
 def video_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity intervals of titles and categories, stored as a new version of the history table."""
+    """Validity intervals of titles and categories after one run over all landed details."""
     root = run_folder(spark, "video_snapshot_history")
-    versions = catalog.snapshot_versions(read_table(spark, tables_dir, DETAIL_PAGES))
-    path = sink.write_next_version(versions, root, None)
-    return spark.read.parquet(path)
+    merge_snapshot_history(read_table(spark, tables_dir, DETAIL_PAGES), root)
+    return read_snapshot_history(spark, root)
 
 
 # --- categories -----------------------------------------------------------

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import analytics, parse, reports, sketches
+from trendlake.operators import analytics, catalog, observations, parse, regions, reports, sketches
 from trendlake.sources.log import log_scan as scan_log
-from trendlake.tables import LOG, read_table
+from trendlake.tables import CATEGORY_PAGES, CHART_PAGES, DETAIL_PAGES, LOG, read_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,14 +145,29 @@ def region_chart_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.region_chart_similarity(_log(spark, tables_dir))
 
 
+def current_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    titles = catalog.category_dimension(read_table(spark, tables_dir, CATEGORY_PAGES))
+    return regions.current_charts(_log(spark, tables_dir), titles)
+
+
+def region_trend_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.region_trend_spread(_log(spark, tables_dir))
+
+
+def chart_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.chart_survival(_log(spark, tables_dir))
+
+
+def video_stats_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    charts, details = (read_table(spark, tables_dir, t) for t in (CHART_PAGES, DETAIL_PAGES))
+    return observations.video_stats_timeline(_log(spark, tables_dir), charts, details)
+
+
 def chart_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.chart_page(_log(spark, tables_dir))
 
 
 def video_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from trendlake.operators import catalog
-    from trendlake.tables import DETAIL_PAGES
-
     requested = read_table(spark, tables_dir, DETAIL_PAGES).select("video_id")
     return catalog.video_lookup(_log(spark, tables_dir), requested)
 
