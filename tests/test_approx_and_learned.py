@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import math
+import random
 import unicodedata
 
 from helpers import chart_headers, log_rows, video
@@ -128,3 +129,23 @@ def test_view_forecast_line(spark):
         headers.append(chart_headers("FR", i, 1, f"2026-03-01T{hour:02d}:00:00Z"))
     r = models.view_forecast(log_rows(spark, values, headers=headers)).first()
     assert r.last_views == 300 and abs(r.views_per_hour - 10.0) < 1e-9 and r.forecast_views == 540
+
+
+def test_similar_pairs_equal_all_pairs(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(30)]
+    sets = [set(rng.sample(words, rng.choice([1, 8, 9, 10, 18, 19, 20, 21, 28]))) for _ in range(40)]
+    for base in sets[:40]:
+        changed = set(base)
+        for _ in range(rng.randint(0, 3)):
+            changed ^= {rng.choice(words)}
+        sets.append(changed or {"w0"})
+    rows = spark.createDataFrame([(f"v{i:03}", sorted(s)) for i, s in enumerate(sets)], "video_id string, words array<string>")
+    want = {}
+    for i, a in enumerate(sets):
+        for j in range(i + 1, len(sets)):
+            if 10 * len(a & sets[j]) >= 9 * len(a | sets[j]):
+                want[f"v{i:03}", f"v{j:03}"] = len(a & sets[j]) / len(a | sets[j])
+    found = similarity.similar_pairs(rows).collect()
+    assert len(found) == len(want) and {tuple(r[:2]): r[2] for r in found} == want
+    assert any(0.9 < x < 1 for x in want.values())

@@ -22,17 +22,38 @@ PAGE_SIZE = 50
 def poll_sequence(entries: DataFrame) -> DataFrame:
     """Per poll: region, polled_at, its place in the region's poll order and its neighbours.
 
-    Polls of a region are ordered by polled_at, then poll_id.
+    Polls of a region are ordered by polled_at, then poll_id.  They are
+    numbered within each day, and days within the region, so no task orders all
+    polls of a region.
     """
-    polls = poll_table(entries)
-    order = Window.partitionBy("region").orderBy("polled_at", "poll_id")
-    return polls.select(
+    polls = poll_table(entries).withColumn("day", utc_date(F.col("polled_at")))
+    place = F.struct("polled_at", "poll_id")
+    across = Window.partitionBy("region").orderBy("day")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    days = polls.groupBy("region", "day").agg(
+        F.count("*").alias("n"), F.min(place)["poll_id"].alias("first"), F.max(place)["poll_id"].alias("last")
+    )
+    days = days.select(
+        "region",
+        "day",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.lag("last").over(across).alias("day_before"),
+        F.lead("first").over(across).alias("day_after"),
+    )
+    within = Window.partitionBy("region", "day").orderBy("polled_at", "poll_id")
+    numbered = polls.select(
+        "*",
+        F.row_number().over(within).alias("place"),
+        F.lag("poll_id").over(within).alias("lag"),
+        F.lead("poll_id").over(within).alias("lead"),
+    )
+    return numbered.join(days, ["region", "day"]).select(
         "poll_id",
         "region",
         "polled_at",
-        F.row_number().over(order).alias("seq"),
-        F.lag("poll_id").over(order).alias("prev_poll_id"),
-        F.lead("poll_id").over(order).alias("next_poll_id"),
+        (F.col("before") + F.col("place")).alias("seq"),
+        F.coalesce("lag", "day_before").alias("prev_poll_id"),
+        F.coalesce("lead", "day_after").alias("next_poll_id"),
     )
 
 
