@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-import math
 
 import duckdb
 import pytest
@@ -122,15 +121,12 @@ def test_anomalies_window(spark):
 
     log = log_rows(spark, [video(f"v{i}") for i in range(20)])
     day = dt.timedelta(days=1)
-    base = log.select("*").where("offset < 0")
     rows = []
     for i, r in enumerate(log.collect()):
         d = r.asDict()
         d["timestamp"] = d["timestamp"] + day * (0 if i < 1 else 8 if i >= 10 else i // 2)
         rows.append(d)
     shifted = spark.createDataFrame(rows, log.schema)
-    out = {r["day"]: r for r in reports.category_count_anomalies(shifted).collect()}
-    last = out[max(out)]
-    assert last["daily"] == 10 and last["flagged"] in (True, False)
-    assert all(not math.isnan(r["mean"]) for r in out.values())
-    assert base.count() == 0
+    # Two messages a day for five days, none for three, then ten.
+    out = reports.category_count_anomalies(shifted).orderBy("day").collect()
+    assert [(r.daily, round(r.z, 2), r.flagged) for r in out] == [(0, -1.58, False), (10, 8.95, True)]

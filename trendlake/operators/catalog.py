@@ -186,10 +186,8 @@ def video_lookup(log: DataFrame, requested: DataFrame, topic: str | None = None)
     from trendlake.schemas import DEFAULT_TOPIC
 
     ids = requested.select("video_id").distinct()
-    latest = latest_records(
-        log, topic or DEFAULT_TOPIC, ["snippet.title", "snippet.channelId", "snippet.categoryId", "statistics.viewCount"]
-    )
-    found = latest.join(ids, "video_id", "left_semi")
+    fields = ["snippet.title", "snippet.channelId", "snippet.categoryId", "statistics.viewCount"]
+    found = latest_records(log, topic or DEFAULT_TOPIC, fields, videos=ids)
     return found.select("video_id", "offset", "title", "channelId", "categoryId", "viewCount")
 
 

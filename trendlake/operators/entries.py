@@ -12,7 +12,7 @@ the log costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.payload import header_text, iso_instant, parse_record, utf8_text
@@ -74,10 +74,15 @@ def charted_messages(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> Da
     ).where(F.col("video_id").isNotNull())
 
 
-def chart_entries(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataFrame:
-    """One row per (poll_id, chart_pos): the charted message with the lowest offset."""
+def chart_entries(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=(), polls: Column | None = None) -> DataFrame:
+    """One row per (poll_id, chart_pos): the charted message with the lowest offset.
+
+    With `polls`, a short array of poll ids, other polls are left out before the shuffle.
+    """
     fields = _fields(paths)
     flat = charted_messages(log, topic, paths)
+    if polls is not None:
+        flat = flat.where(F.array_contains(polls, F.col("poll_id")))
     carried = ["region", "polled_at", "offset", "partition", "timestamp", "video_id", *fields]
     first = flat.groupBy("poll_id", "chart_pos").agg(
         F.min_by(F.struct(*carried), F.struct("offset", "partition")).alias("e")
@@ -85,11 +90,12 @@ def chart_entries(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataF
     return first.select("poll_id", "chart_pos", *(F.col("e." + c).alias(c) for c in carried))
 
 
-def latest_records(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> DataFrame:
+def latest_records(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=(), videos: DataFrame | None = None) -> DataFrame:
     """One row per video id: fields of its message with the highest offset, then partition.
 
     Messages with a NULL id are dropped.  Ids compare exactly.  Columns:
-    video_id, offset, partition and one column per requested path.
+    video_id, offset, partition and one column per requested path.  With
+    `videos`, only messages of those ids are reduced.
     """
     fields = _fields(paths)
     record = parse_record(utf8_text(F.col("value")), ["id", *fields.values()])
@@ -100,6 +106,8 @@ def latest_records(log: DataFrame, topic: str = DEFAULT_TOPIC, paths=()) -> Data
         "partition",
         *(F.col("data." + p).alias(a) for a, p in fields.items()),
     ).where(F.col("video_id").isNotNull())
+    if videos is not None:
+        flat = flat.join(videos, "video_id", "left_semi")
     carried = ["offset", "partition", *fields]
     latest = flat.groupBy("video_id").agg(F.max_by(F.struct(*carried), F.struct("offset", "partition")).alias("r"))
     return latest.select("video_id", *(F.col("r." + c).alias(c) for c in carried))

@@ -22,7 +22,7 @@ def current_charts(log: DataFrame, dimension: DataFrame, topic: str = DEFAULT_TO
     polls = chart_entries(log, topic).groupBy("region").agg(F.max(F.struct("polled_at", "poll_id")).alias("p"))
     latest = polls.select("region", "p.poll_id")
     fields = ["snippet.title", "snippet.channelTitle", "snippet.categoryId", "statistics.viewCount"]
-    entries = chart_entries(log, topic, fields).join(latest.select("poll_id"), "poll_id", "left_semi")
+    entries = chart_entries(log, topic, fields, polls=latest.select(F.collect_set("poll_id")).scalar())
     entries = entries.join(latest, ["region", "poll_id"], "left_semi")
     titles = dimension.select(
         F.col("region_code").alias("_region"), F.col("category_id").alias("_category"), F.col("title").alias("category_title")

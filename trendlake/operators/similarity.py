@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.text import title_word_set
 from trendlake.operators.entries import latest_records
 from trendlake.schemas import DEFAULT_TOPIC
+from trendlake.workspace import cut_lineage
 
 
 def title_sets(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -70,5 +71,8 @@ def similar_pairs(sets: DataFrame, num: int = 9, den: int = 10) -> DataFrame:
 
 
 def near_duplicate_titles(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Pairs of different videos whose titles have Jaccard similarity of at least 0.9."""
-    return similar_pairs(title_sets(log, topic))
+    """Pairs of different videos whose titles have Jaccard similarity of at least 0.9.
+
+    The word sets are stored first, so the log is parsed once for all comparisons.
+    """
+    return similar_pairs(cut_lineage(title_sets(log, topic)))
