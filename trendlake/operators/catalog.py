@@ -2,8 +2,8 @@
 
 The newest fetch wins everywhere: per key the row with the greatest
 (fetched_at, fetch_id), a total order, so merging inputs in any split or
-order gives the same table.  Reductions are `max_by` hash aggregates with
-map-side partial aggregation; joins between hits and the catalogue are
+order gives the same table.  Reductions are `max_by` aggregates, combined
+in each task before the shuffle; joins between hits and the catalogue are
 equi-joins on the video id that Spark plans by size at run time.
 """
 

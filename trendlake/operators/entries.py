@@ -5,8 +5,8 @@ the poll, the 1-based chart position and the poll time, and its value parses
 to a record with an id.  Landing copies and producer retries of the same
 position collapse to one entry, the one with the lowest offset.
 
-Both rollups are hash aggregates (`min_by` / `max_by`), so Spark combines
-rows map-side before the shuffle: a video or poll that holds a large share of
+Both rollups are `min_by` / `max_by` aggregates.  Spark sorts each task's rows
+for them and combines them before the shuffle: a video or poll that holds a large share of
 the log costs one partial row per task, not a hot reducer.
 """
 
