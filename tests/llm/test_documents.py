@@ -157,3 +157,13 @@ def test_near_duplicates_match_all_pairs(spark, length):
     found = near_duplicates(documents(spark, texts), shingle_words=length).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in found] == brute_components(texts, length)
     assert near_duplicates(documents(spark, []), shingle_words=length).count() == 0
+
+
+def test_near_copies_are_linked_though_many_longer_texts_quote_them(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    one = words(200)
+    two = [*one[:100], "other", *one[101:]]
+    texts = [" ".join(one + words(90)) for _ in range(600)] + [" ".join(one), " ".join(two)]
+    found = near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [*range(601), 600]

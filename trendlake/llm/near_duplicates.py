@@ -9,8 +9,9 @@ corrected for minima that agree by chance.
 A bucket is never expanded into pairs.  Its classes are compared with its
 smallest one, the pivot.  Only where a pivot's classes do not all end up in
 one component are the outsiders compared with the others, in blocks of bounded
-size.  So copies cost one comparison each, and no link between components that
-share a bucket is missed.
+size: first by size and packed minima, then those with a likely partner on
+whole sets.  Classes unlike the pivot are outsiders too.  So copies cost one
+comparison each, and no link between components that share a bucket is missed.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from trendlake.llm.words import mix, shingles, spaced_words
 
 PACKED_MINIMA = 128
 BLOCK_SHINGLES = 1 << 20
+BLOCK_CLASSES = 1 << 12
 
 _SLICE = 1 << 14
 _MULTIPLIERS = mix(np.arange(1, 1025, dtype=np.uint64)) | np.uint64(1)
@@ -106,6 +108,24 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _likely_ends(block: pa.Table, percent: int) -> pa.Table:
+    """The classes of a block that may have a link between an outsider and another component."""
+    outside = block["outsider"].to_numpy(zero_copy_only=False)
+    sizes, labels = block["n"].to_numpy(), block["label"].to_numpy()
+    packed = np.concatenate([c.flatten().to_numpy() for c in block["packed"].chunks]).view(np.uint64).reshape(-1, 4)
+    inside = np.flatnonzero(~outside)
+    ends = np.zeros(len(outside), dtype=bool)
+    for i in np.flatnonzero(outside):
+        near = inside[labels[inside] != labels[i]]
+        near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
+        bits = packed[near] ^ packed[i]
+        differing = np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(_LOW_BITS)).sum(axis=1, dtype=np.int64)
+        near = near[differing <= _allowed_differences(percent / 100)]
+        ends[near] = True
+        ends[i] = len(near) > 0
+    return block.select(["pivot", "id", "n", "label", "outsider"]).filter(pa.array(ends))
+
+
 def _confirm_block(block: pa.Table, percent: int) -> pa.Table:
     """Links from a block's outsiders to its other classes, one for each component reached.
 
@@ -203,20 +223,23 @@ def near_duplicates(
         .join(head("pivot"), "pivot")
         .where(100 * n_low >= percent * n_high)
         .where(_differing("s_id.packed", "s_pivot.packed") <= _allowed_differences(percent / 100))
-        .select("pivot", "id", F.col("s_id.n").alias("n")),
+        .select("pivot", "id"),
         "candidates",
     )
-    wanted = likely.select("id").union(likely.select("pivot")).distinct()
-    # Texts stay where they are: only the sets of candidates are shuffled.
-    bitmap = key_bitmap(wanted)
-    sets = stored(
-        work.where("id is not null")
-        .mapInArrow(lambda batches: _shingle_sets(batches, shingle_words, bitmap), "id long, shingles binary")
-        .join(wanted, "id", "left_semi")
-        .groupBy("id")
-        .agg(F.first("shingles").alias("shingles")),
-        "shingles",
-    )
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        # Texts stay where they are: only the sets of candidates are shuffled.
+        bitmap = key_bitmap(wanted)
+        return stored(
+            work.where("id is not null")
+            .mapInArrow(lambda batches: _shingle_sets(batches, shingle_words, bitmap), "id long, shingles binary")
+            .join(wanted, "id", "left_semi")
+            .groupBy("id")
+            .agg(F.first("shingles").alias("shingles")),
+            "shingles",
+        )
+
+    sets = sets_of(likely.select("id").union(likely.select("pivot")).distinct())
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     confirmed = (
         likely.join(side("id"), "id")
@@ -226,7 +249,14 @@ def near_duplicates(
     )
     confirmed = stored(confirmed, "links")
     found = component_labels(confirmed)
-    crossing = _crossing_links(likely, found, sets, percent)
+    ends = stored(_crossing_ends(starred.join(heads.select("id", "n", "packed"), "id"), found, percent), "ends")
+    sets = sets.union(sets_of(ends.select("id").distinct().join(sets, "id", "left_anti")))
+    crossing = (
+        _blocks(ends, F.col("n"), BLOCK_SHINGLES)
+        .join(sets, "id")
+        .groupBy("pivot", "i", "j")
+        .applyInArrow(lambda block: _confirm_block(block, percent), "a long, b long")
+    )
     labels = component_labels(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(crossing))
 
     component = F.coalesce("component", "class", "id")
@@ -242,33 +272,39 @@ def near_duplicates(
     )
 
 
-def _crossing_links(likely: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different components whose classes share a pivot."""
-    group = likely.select("pivot", "id", "n")
-    group = group.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "pivot", "id", "n", F.coalesce("component", "id").alias("label")
-    )
+def _crossing_ends(group: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Classes that share a pivot with a likely partner in another component."""
     home = found.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
-    group = group.join(home, "pivot", "left").withColumn("outsider", F.col("label") != F.coalesce("home", "pivot"))
+    group = (
+        group.join(found.withColumnRenamed("node", "id"), "id", "left")
+        .join(home, "pivot", "left")
+        .select("pivot", "id", "n", "packed", F.coalesce("component", "id").alias("label"), F.coalesce("home", "pivot").alias("home"))
+        .withColumn("outsider", F.col("label") != F.col("home"))
+        .drop("home")
+    )
+    kinds = "pivot long, id long, n long, label long, outsider boolean"
+    return (
+        _blocks(group, F.lit(1), BLOCK_CLASSES)
+        .groupBy("pivot", "i", "j")
+        .applyInArrow(lambda block: _likely_ends(block, percent), kinds)
+        # An outsider is one of the others to other outsiders.
+        .groupBy("pivot", "id", "n", "label")
+        .agg(F.max("outsider").alias("outsider"))
+    )
+
+
+def _blocks(group: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Every pivot's outsiders beside all its classes, in blocks (i, j) of about `most` weight a side."""
     blocks = (
         group.groupBy("pivot")
-        .agg(F.sum("n").alias("shingles"), F.sum(F.when(F.col("outsider"), F.col("n"))).alias("outside"), F.count("*").alias("size"))
+        .agg(F.sum(weight).alias("all"), F.sum(F.when(F.col("outsider"), weight)).alias("outside"), F.count("*").alias("size"))
         .where("outside is not null and size > 1")
-        .select(
-            "pivot",
-            F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("across"),
-            F.ceil(F.col("outside") / BLOCK_SHINGLES).cast("int").alias("down"),
-        )
+        .select("pivot", F.ceil(F.col("all") / most).cast("int").alias("across"), F.ceil(F.col("outside") / most).cast("int").alias("down"))
     )
+    columns = ["pivot", "i", "j", *(c for c in group.columns if c not in ("pivot", "outsider"))]
     group = group.join(blocks, "pivot")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     placed = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    columns = ["pivot", "i", "j", "id", "label"]
     rows = group.where("outsider").withColumn("i", placed("down")).withColumn("j", every("across"))
     others = group.withColumn("j", placed("across")).withColumn("i", every("down"))
-    both = rows.select(*columns, F.lit(True).alias("outsider")).union(others.select(*columns, F.lit(False).alias("outsider")))
-    return (
-        both.join(sets, "id")
-        .groupBy("pivot", "i", "j")
-        .applyInArrow(lambda block: _confirm_block(block, percent), "a long, b long")
-    )
+    return rows.select(*columns, F.lit(True).alias("outsider")).union(others.select(*columns, F.lit(False).alias("outsider")))
