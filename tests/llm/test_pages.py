@@ -73,3 +73,9 @@ def test_longest_rule_decides(spark):
     found = filter_urls(pages(spark, [(k, u, None) for k, u in enumerate(urls)]), rules, UNWANTED_SITES).collect()
     assert {urls[r.page_id]: tuple(r)[1:] for r in found} == want
     assert filter_urls(pages(spark, []), rules).count() == 0
+
+
+def test_head_ends_where_the_page_begins():
+    assert render("<html><head><title>T</title><p>Hello<p>more") == "Hello\n\nmore"
+    assert render("<head>\n<meta charset=utf-8><noscript><img alt=x></noscript>\nplain <b>text</b><title>T</title>") == "plain text"
+    assert render("<head><html><head><link rel=x></head><div>shown") == "shown"

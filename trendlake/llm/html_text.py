@@ -20,13 +20,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that a browser does not show.
-HIDDEN = frozenset("head script style template noscript iframe noembed noframes datalist object svg canvas audio video".split())
+HIDDEN = frozenset("head title script style template noscript iframe noembed noframes datalist object svg canvas audio video".split())
 #: Blocks set apart by a blank line, and those that only begin a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
 LINED = frozenset(
     "html body div article section nav aside header footer main address form li dt dd tr caption figcaption details"
     " summary legend option center menu dir thead tbody tfoot hgroup search".split()
 )
+#: Elements that may stand in the head; anything else ends it.
+IN_HEAD = frozenset("title meta link style script base template noscript basefont bgsound noframes".split())
 #: What an opening tag closes first, and the elements that stop the search for it.
 CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
@@ -81,10 +83,16 @@ def parse(page: str) -> Node:
             if stack[depth].tag in stops:
                 return
 
+    def add_text(text: str) -> None:
+        text = html.unescape(text)
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            stack.pop()
+        stack[-1].children.append(text)
+
     at = 0
     while match := MARKUP.search(page, at):
         if match.start() > at:
-            stack[-1].children.append(html.unescape(page[at : match.start()]))
+            add_text(page[at : match.start()])
         at = match.end()
         slash, tag, rest = match[1], (match[2] or "").lower(), match[3]
         if not tag:
@@ -95,6 +103,10 @@ def parse(page: str) -> Node:
             # An end tag inside a cell does not reach beyond its table.
             close({tag}, {"table"} if tag not in ("table", "body", "html") else set())
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                continue
+            stack.pop()
         if tag in CLOSES_PARAGRAPH:
             close({"p"}, PARAGRAPH_STOPS)
         if tag in CLOSED_BY:
@@ -110,7 +122,7 @@ def parse(page: str) -> Node:
         elif tag not in VOID:
             stack.append(node)
     if at < len(page):
-        stack[-1].children.append(html.unescape(page[at:]))
+        add_text(page[at:])
     return root
 
 
