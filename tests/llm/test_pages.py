@@ -79,3 +79,11 @@ def test_head_ends_where_the_page_begins():
     assert render("<html><head><title>T</title><p>Hello<p>more") == "Hello\n\nmore"
     assert render("<head>\n<meta charset=utf-8><noscript><img alt=x></noscript>\nplain <b>text</b><title>T</title>") == "plain text"
     assert render("<head><html><head><link rel=x></head><div>shown") == "shown"
+
+
+def test_rules_for_print_and_small_screens_hide_nothing():
+    page = """<style>@media print { .a { color:red; display:none } } @media (max-width: 600px) {.b{display:none}}
+    @media only screen and (min-width:50em) {.c{display:none}} /* } */ @media not print {.d{display:none}}
+    @media print, (400px <= width < 700px) {.e{display:none}} .f{color:red;display:none}</style><style media=print>.g{display:none}</style>
+    """ + "".join(f"<p class={c}>{c}" for c in "abcdefg")
+    assert render(page).split() == ["a", "b", "e", "g"]

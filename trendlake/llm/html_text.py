@@ -8,6 +8,7 @@ aligned in columns, and what a browser would hide is left out.
 from __future__ import annotations
 
 import html
+import operator
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -51,8 +52,18 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-HIDING_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+STYLE_PIECE = re.compile(r"([^{};]*)([{};]|\Z)")
 SIMPLE_SELECTOR = re.compile(r"([.#]?)([\w-]+)")
+LENGTH = re.compile(r"(\d+(?:\.\d+)?|\.\d+)(px|r?em|)")
+COMPARISON = re.compile(r"\s*([<>]=?|=)\s*")
+COMPARE = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge, "=": operator.eq}
+#: The ordinary screen that style rules are read for.
+SCREEN_SIZES = {"width": 1280.0, "height": 800.0, "device-width": 1280.0, "device-height": 800.0}
+SCREEN_TRAITS = {
+    "orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
+    "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "scripting": "enabled",
+}
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -126,14 +137,77 @@ def parse(page: str) -> Node:
     return root
 
 
+def _size(text: str) -> float | None:
+    """Pixels of a length or of the screen's own measure."""
+    if text in SCREEN_SIZES:
+        return SCREEN_SIZES[text]
+    found = LENGTH.fullmatch(text)
+    return float(found[1]) * (16 if found[2].endswith("em") else 1) if found else None
+
+
+def _has_feature(feature: str) -> bool | None:
+    """Whether an ordinary screen has a media feature; None if it is not known."""
+    name, colon, value = (part.strip() for part in feature.partition(":"))
+    if colon:
+        if name in SCREEN_TRAITS:
+            return SCREEN_TRAITS[name] == value
+        sign = {"min-": ">=", "max-": "<="}.get(name[:4])
+        feature = f"{name[4:]}{sign}{value}" if sign else f"{name}={value}"
+    elif name in SCREEN_TRAITS or name in SCREEN_SIZES or name == "color":
+        return SCREEN_TRAITS.get(name) != "no-preference"
+    parts = COMPARISON.split(feature.strip())
+    sizes = [_size(part) for part in parts[::2]]
+    if len(sizes) < 2 or None in sizes:
+        return None
+    return all(COMPARE[sign](a, b) for a, sign, b in zip(sizes, parts[1::2], sizes[1:]))
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries applies to an ordinary screen."""
+
+    def holds(query: str) -> bool | None:
+        query = query.strip()
+        if query.startswith("not ") or query.startswith("not("):
+            inner = None if query[3:].strip().startswith("not") else holds(query[3:])
+            return None if inner is None else not inner
+        for word, decides in ((" or ", True), (" and ", False)):
+            if word in query:
+                found = [holds(part) for part in query.split(word)]
+                return decides if decides in found else None if None in found else not decides
+        if query.startswith("("):
+            return _has_feature(query.strip("() "))
+        return query in ("all", "screen")
+
+    queries = BLANKS.sub(" ", media.lower().replace(")and", ") and").replace("and(", "and (")).strip()
+    return not queries or any(holds(query.strip().removeprefix("only ")) for query in queries.split(","))
+
+
+def _screen_rules(css: str) -> Iterator[tuple[str, str]]:
+    """(selectors, declaration) of all rules that apply to an ordinary screen."""
+    open_blocks = [("", True)]
+    for text, end in STYLE_PIECE.findall(COMMENT.sub(" ", css)):
+        selectors, applies = open_blocks[-1]
+        text = text.strip()
+        if end == "{":
+            if text[:6].lower() == "@media":
+                open_blocks.append((selectors, applies and on_screen(text[6:])))
+            else:
+                open_blocks.append(("" if text.startswith("@") else text, applies))
+            continue
+        if applies and selectors and text:
+            yield selectors, text
+        if end == "}" and len(open_blocks) > 1:
+            open_blocks.pop()
+
+
 def _hiding_selectors(root: Node) -> set[tuple[str, str]]:
     """Classes (.), ids (#) and tags that the page's own style rules hide."""
     found, todo = set(), [root]
     while todo:
         node = todo.pop()
-        if node.tag == "style":
-            for selectors, body in HIDING_RULE.findall("".join(c for c in node.children if isinstance(c, str))):
-                if STYLED_AWAY.search(body):
+        if node.tag == "style" and on_screen(node.attributes.get("media", "")):
+            for selectors, declaration in _screen_rules("".join(c for c in node.children if isinstance(c, str))):
+                if STYLED_AWAY.search(declaration):
                     found |= {m.groups() for s in selectors.split(",") if (m := SIMPLE_SELECTOR.fullmatch(s.strip()))}
         todo += [c for c in node.children if isinstance(c, Node)]
     return found
