@@ -59,12 +59,11 @@ def test_automaton_finds_terms_within_their_edits():
     for _ in range(4000):
         word = list(rng.choice(terms))
         for _ in range(rng.randrange(4)):
-            at = rng.randrange(1, len(word))
+            at = rng.randrange(len(word))
             word[at : at + rng.randrange(2)] = rng.choice(["", "x", "t", "is"])
         word = "".join(word)
-        near = min((distance(word, t), t) for t in terms if t[0] == word[0])
-        reachable = [t for t in terms if t[0] == word[0] and distance(word, t) <= toxicity.allowed_edits(t)]
-        assert (automaton.nearest(word) or (None, 0))[0] == (near[1] if reachable else None)
+        reachable = [(distance(word, t), t) for t in terms if distance(word, t) <= toxicity.allowed_edits(t)]
+        assert automaton.nearest(word) == (min(reachable)[::-1] if reachable else None)
 
 
 def test_abuse_scores_higher_than_quotation(spark):
@@ -75,6 +74,14 @@ def test_abuse_scores_higher_than_quotation(spark):
     assert all(rows[k].score == 0 for k in range(3, len(texts)))
 
 
+def test_terms_count_with_a_wrong_first_letter_or_digits():
+    model = toxicity.ToxicityModel({"idiot": 0.9, "stupid": 0.9, "imbecile": 0.9, "jerk": 0.9, "loser": 0.9})
+    assert all(model.weight(w) > 0.5 for w in ["diot", "xidiot", "mbecile", "id1ot", "5tupid"])
+    assert model.weight("jerk99") == model.weight("2loser") == pytest.approx(0.9)
+    assert [model.score(t) for t in ["a lower, closer crown", "12345 h2o 3d"]] == [0, 0]
+    assert model.score("you id1ot, you 5tupid mbecile") > toxicity.THRESHOLD
+
+
 @pytest.mark.parametrize("name", ["sf0.1"])
 def test_held_out_accuracy(spark, data_root, name):
     docs = spark.read.parquet(f"{data_root}/{name}/documents.parquet")

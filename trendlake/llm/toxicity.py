@@ -25,11 +25,19 @@ REPORTING = frozenset("called calls quote quoted quotes said says slur term word
 #: Words near a term that address someone.
 ADDRESSING = frozenset("you your youre du dich dein tu toi ton vous tú eres ustedes".split())
 
+#: Ordinary words that are spelled almost like an insult.
+ORDINARY = frozenset(
+    "blown boron brash closer crash crown discussing flown hoser laser loner looser lose loses lower"
+    " mirthless poser thrash wordless worthies".split()
+)
+
 THRESHOLD = 0.7
 MISSPELLED, QUOTED, REPORTED, ADDRESSED = 0.65, 0.4, 0.7, 1.2
 WINDOW = 80
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Runs of letters and digits with at least one letter.
+WORD = re.compile(r"(?<![^\W_])\d*+[^\W\d_][^\W_]*")
+LETTERS = re.compile(r"[^\W\d_]+")
 _REMEMBERED = 400_000
 
 
@@ -38,7 +46,7 @@ def allowed_edits(term: str) -> int:
 
 
 class TermAutomaton:
-    """Finds the lexicon term nearest to a word; the first letter must be right."""
+    """Finds the lexicon term nearest to a word."""
 
     def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
@@ -46,6 +54,7 @@ class TermAutomaton:
         self.reach = [0]  # most edits that any term below a node allows
         for term in terms:
             node = 0
+            self.reach[0] = max(self.reach[0], allowed_edits(term))
             for letter in term:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
@@ -59,7 +68,7 @@ class TermAutomaton:
         self.states: list[dict[int, int]] = [{}]
         self.steps: list[dict[str, int]] = [{}]
         self.known = {(): 0}
-        self.starts = {c: self._state({node: 0}) for c, node in self.children[0].items()}
+        self.start = self._state({0: 0})
 
     def _state(self, nodes: dict[int, int]) -> int:
         """The number of the state with these nodes and edits, after letters left out."""
@@ -91,8 +100,8 @@ class TermAutomaton:
 
     def nearest(self, word: str) -> tuple[str, int] | None:
         """The term within its allowed edits of the word, and the edits needed."""
-        state = self.starts.get(word[0], 0)
-        for letter in word[1:]:
+        state = self.start
+        for letter in word:
             if not state:
                 return None
             following = self.steps[state].get(letter)
@@ -110,7 +119,7 @@ class ToxicityModel:
     """Terms with the share of training texts holding them that were toxic."""
 
     terms: dict[str, float]
-    harmless: frozenset[str] = frozenset()  # words close to a term that clean texts use
+    harmless: frozenset[str] = ORDINARY  # words close to a term that clean texts use
     _automaton: TermAutomaton | None = field(default=None, repr=False)
     _seen: set[str] = field(default_factory=set, repr=False)
     _found: dict[str, float] = field(default_factory=dict, repr=False)
@@ -123,7 +132,10 @@ class ToxicityModel:
             return 0.0
         self._automaton = self._automaton or TermAutomaton(sorted(self.terms))
         near = self._automaton.nearest(word)
-        return MISSPELLED * self.terms[near[0]] if near else 0.0
+        weight = MISSPELLED * self.terms[near[0]] if near else 0.0
+        # Digits may stand for letters, or beside a whole term.
+        parts = LETTERS.findall(word)
+        return weight if parts == [word] else max(weight, 1 - math.prod(1 - self.weight(part) for part in parts))
 
     def score(self, text: str | None) -> float:
         """The chance that a text is toxic, taking its terms as independent evidence."""
@@ -243,7 +255,7 @@ def train(
     spelled = sorted(terms)
     close = sample.where("toxic = 0").select("text").mapInArrow(lambda b: _close_words(b, spelled), "word string").distinct().collect()
     sample.unpersist()
-    return ToxicityModel(terms, frozenset(r.word for r in close))
+    return ToxicityModel(terms, ORDINARY.union(r.word for r in close))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
