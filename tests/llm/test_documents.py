@@ -134,6 +134,15 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert find_benchmark_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_other_names_opening_sentences(spark):
+    item = "Tom has 5 apples. Anna gives him 3 more apples. How many apples does Tom have now?"
+    other = item.replace("Tom", "Max").replace("Anna", "Eva")
+    mixed = item.replace("Tom has", "Max has").replace("does Tom", "does Otto")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, [other, mixed, item, "Tom has a dog. Anna has 3 cats."]), benchmark).collect()
+    assert {(r.doc_id, r.coverage) for r in found} == {(0, 1.0), (2, 1.0)}
+
+
 def brute_components(texts, length, percent=80):
     sets = []
     for text in texts:

@@ -5,6 +5,9 @@ with other values keeps its template.  Runs of template words are hashed and
 joined with those of the benchmark.  A document holds an item if it has most of
 the item's runs and fills its slots consistently: where the item repeats a
 value, the document repeats one too.
+
+A capital at the start of a sentence may or may not begin a name, so runs with
+such a word are hashed both ways, and either may match.
 """
 
 from __future__ import annotations
@@ -31,44 +34,57 @@ WINDOW = 5
 _UNITS = np.unique(hash_words(UNITS))
 _NUMBER, _NAME, _UNIT = hash_words(["numberslot", "nameslot", "unitslot"])
 
-_WINDOWS = "id long, place long, window long, slots array<long>"
+_WINDOWS = "id long, place long, plain long, window long, slots array<long>"
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A text's words with placeholders for its slots, its own words, and which are slots.
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A text's words with placeholders for its slots, its own words, which are slots, and which may be names.
 
     A word with a digit is a number, a unit follows a number, and a name has a
-    capital inside a sentence.
+    capital inside a sentence.  Capitalised words that open one may be names.
     """
     words = plain_tokens(text)
     out = words.hashes.copy()
     after_number = np.concatenate(([False], words.number[:-1])) if len(out) else words.number
     unit = after_number & ~words.number & np.isin(words.hashes, _UNITS)
-    name = words.capital & ~words.opens & ~words.number & ~unit
+    capital = words.capital & ~words.number & ~unit
+    name = capital & ~words.opens
     out[words.number], out[unit], out[name] = _NUMBER, _UNIT, _NAME
-    return out, words.hashes, words.number | unit | name
+    return out, words.hashes, words.number | unit | name, capital & words.opens
 
 
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Template windows of each text; with a filter, only those that it lets through."""
+    """Template windows of each text; with a filter, only those that it lets through.
+
+    plain is the window's hash with sentence openers as words, window the hash to match.
+    """
+    width = np.ones(WINDOW, dtype=np.int64)
     for batch in batches:
-        rows: list[list] = [[], [], [], []]
+        rows: list[list] = [[], [], [], [], []]
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words, values, slot = template(text.as_py())
-            windows = chain(words, WINDOW)
-            if not len(windows):
+            words, values, slot, opener = template(text.as_py())
+            plain = chain(words, WINDOW)
+            if not len(plain):
                 continue
             # Slots alone, as in a table of figures, say nothing about a question.
-            told = np.convolve(~slot, np.ones(WINDOW, dtype=np.int64), "valid") >= 2
-            if wanted is not None:
-                told &= may_hold(wanted, windows)
-            for at in np.flatnonzero(told):
-                within = slot[at : at + WINDOW]
-                slots = np.where(within, values[at : at + WINDOW], 0).view(np.int64) if within.any() else None
-                for column, value in zip(rows, (doc, at, windows[at : at + 1].view(np.int64)[0], slots)):
-                    column.append(value)
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds)], names=["id", "place", "window", "slots"])
+            usable = np.convolve(~slot, width, "valid") >= 2
+            variants = [(plain, slot, usable)]
+            if opener.any():
+                named = slot | opener
+                told = usable & (np.convolve(opener, width, "valid") > 0) & (np.convolve(~named, width, "valid") >= 2)
+                variants.append((chain(np.where(opener, _NAME, words), WINDOW), named, told))
+            for windows, slots, told in variants:
+                if wanted is not None:
+                    told = told & may_hold(wanted, windows)
+                for at in np.flatnonzero(told):
+                    within = slots[at : at + WINDOW]
+                    filled = np.where(within, values[at : at + WINDOW], 0).view(np.int64) if within.any() else None
+                    hashes = (h[at : at + 1].view(np.int64)[0] for h in (plain, windows))
+                    for column, value in zip(rows, (doc, at, *hashes, filled)):
+                        column.append(value)
+        kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
+        names = ["id", "place", "plain", "window", "slots"]
+        yield pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds)], names=names)
 
 
 def find_benchmark_items(
@@ -97,16 +113,16 @@ def find_benchmark_items(
     texts, item_texts = (df.where("id is not null") for _, df in both)
     items = stored(item_texts.mapInArrow(lambda batches: _windows(batches, None), _WINDOWS), "benchmark")
     wanted = key_bitmap(items.select("window"))
-    found = texts.mapInArrow(lambda batches: _windows(batches, wanted), _WINDOWS)
+    found = texts.mapInArrow(lambda batches: _windows(batches, wanted), _WINDOWS).drop("plain")
 
     items = items.select(
-        F.col("id").alias("item"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")
+        F.col("id").alias("item"), F.col("place").alias("item_place"), "plain", "window", F.col("slots").alias("item_slots")
     )
-    sizes = items.groupBy("item").agg(F.count_distinct("window").alias("size"))
+    sizes = items.groupBy("item").agg(F.count_distinct("plain").alias("size"))
     matches = stored(found.join(items, "window"), "matches")
     covered = (
         matches.groupBy("id", "item")
-        .agg(F.count_distinct("window").alias("shared"))
+        .agg(F.count_distinct("plain").alias("shared"))
         .join(sizes, "item")
         .select("id", "item", (F.col("shared") / F.col("size")).alias("coverage"))
         .where(F.col("coverage") >= coverage)
