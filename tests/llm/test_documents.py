@@ -143,6 +143,14 @@ def test_benchmark_items_are_found_with_other_names_opening_sentences(spark):
     assert {(r.doc_id, r.coverage) for r in found} == {(0, 1.0), (2, 1.0)}
 
 
+def test_benchmark_items_without_a_template_are_found_as_they_stand(spark):
+    items = ["Evaluate 3 + 4 * 5 - 6.", "What is 12 + 35?", "Add " + " ".join(map(str, range(40))), "Why?"]
+    texts = [f"So: {item} {item} Go on." for item in items] + ["Evaluate 3 + 4 * 5 - 7. What is 12 + 36?", items[2][:-1], *items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(k, k % 6, 1.0, 1.0) for k in (0, 1, 2, 3, 6, 7, 8, 9)]
+
+
 def brute_components(texts, length, percent=80):
     sets = []
     for text in texts:

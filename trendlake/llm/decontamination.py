@@ -8,6 +8,9 @@ value, the document repeats one too.
 
 A capital at the start of a sentence may or may not begin a name, so runs with
 such a word are hashed both ways, and either may match.
+
+Items too short or too full of numbers for a template are found as they stand,
+by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.bitmap import key_bitmap, may_hold
 from trendlake.llm.storage import stored
-from trendlake.llm.words import chain, hash_words, plain_tokens
+from trendlake.llm.words import chain, chain_on, hash_words, plain_tokens
 
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml l s ms min h hr day days week weeks month months year years second"
@@ -30,6 +33,8 @@ UNITS = (
 ).split()
 
 WINDOW = 5
+#: Items of more words than this are hashed whole only where so many of their first words match.
+PREFIX = 8
 
 _UNITS = np.unique(hash_words(UNITS))
 _NUMBER, _NAME, _UNIT = hash_words(["numberslot", "nameslot", "unitslot"])
@@ -53,16 +58,53 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return out, words.hashes, words.number | unit | name, capital & words.opens
 
 
-def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of whole items and of their first words."""
+    for batch in batches:
+        rows = []
+        for item, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            values = plain_tokens(text.as_py()).hashes
+            if len(values):
+                hashes = (chain(values[:n], n).view(np.int64)[0] for n in (len(values), min(PREFIX, len(values))))
+                rows.append((item, len(values), *hashes))
+        columns = zip(*rows) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "length", "window", "prefix"])
+
+
+def _runs(values: np.ndarray, lengths: list[int], wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Place and hash of the runs of these lengths that the filter lets through."""
+    for length in lengths:
+        hashes = chain(values, min(length, PREFIX))[: max(0, len(values) - length + 1)]
+        places = np.flatnonzero(may_hold(wanted, hashes))
+        hashes = hashes[places]
+        for k in range(PREFIX, length):
+            if not len(places):
+                break
+            hashes = chain_on(hashes, values[places + k])
+        if length > PREFIX:
+            told = may_hold(wanted, hashes)
+            places, hashes = places[told], hashes[told]
+        # A text that repeats an item holds it once.
+        found, first = np.unique(hashes, return_index=True)
+        yield from zip(places[first].tolist(), found.view(np.int64).tolist())
+
+
+def _windows(
+    batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, lengths: list[int] | None = None
+) -> Iterator[pa.RecordBatch]:
     """Template windows of each text; with a filter, only those that it lets through.
 
     plain is the window's hash with sentence openers as words, window the hash to match.
+    Runs of the given lengths are added as they stand.
     """
     width = np.ones(WINDOW, dtype=np.int64)
     for batch in batches:
         rows: list[list] = [[], [], [], [], []]
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words, values, slot, opener = template(text.as_py())
+            for at, run in _runs(values, lengths or [], wanted):
+                for column, value in zip(rows, (doc, at, run, run, None)):
+                    column.append(value)
             plain = chain(words, WINDOW)
             if not len(plain):
                 continue
@@ -104,16 +146,27 @@ def find_benchmark_items(
     that the document has, consistency the share of the item's repeated slot
     values that the document repeats as well, 1 where none is repeated.
 
-    Null and empty texts hold nothing, and items under five words are never
-    found.  Rows without an id are left out.  Rows that share an id count as one
-    document or item.
+    Items without such a window, as those under five words, are found word for
+    word, numbers included, with a coverage of 1.  So an item of one word is in
+    every document with that word.
+
+    Null and empty texts hold nothing.  Rows without an id are left out.  Rows
+    that share an id count as one document or item.
     """
     both = [("id", docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))]
     both.append(("item", benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))))
     texts, item_texts = (df.where("id is not null") for _, df in both)
     items = stored(item_texts.mapInArrow(lambda batches: _windows(batches, None), _WINDOWS), "benchmark")
-    wanted = key_bitmap(items.select("window"))
-    found = texts.mapInArrow(lambda batches: _windows(batches, wanted), _WINDOWS).drop("plain")
+    whole = stored(
+        item_texts.join(items.select("id").distinct(), "id", "left_anti").mapInArrow(
+            _whole_items, "id long, length long, window long, prefix long"
+        ),
+        "short_items",
+    )
+    lengths = sorted(r.length for r in whole.select("length").distinct().collect())
+    wanted = key_bitmap(items.select("window").union(whole.select("window")).union(whole.select("prefix")))
+    found = texts.mapInArrow(lambda batches: _windows(batches, wanted, lengths), _WINDOWS).drop("plain")
+    items = items.unionByName(whole.select("id", "window", F.col("window").alias("plain")), allowMissingColumns=True)
 
     items = items.select(
         F.col("id").alias("item"), F.col("place").alias("item_place"), "plain", "window", F.col("slots").alias("item_slots")

@@ -148,6 +148,11 @@ def hash_words(words: list[str]) -> np.ndarray:
     return np.array([plain_tokens(w).hashes[0] for w in words], dtype=np.uint64)
 
 
+def chain_on(runs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The hashes of runs that are each one word longer."""
+    return mix(runs * _GOLDEN + hashes)
+
+
 def chain(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash for each run of `length` neighbouring words, in order."""
     count = len(hashes) - length + 1
@@ -155,7 +160,7 @@ def chain(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.empty(0, dtype=np.uint64)
     out = hashes[:count]
     for k in range(1, length):
-        out = mix(out * _GOLDEN + hashes[k : k + count])
+        out = chain_on(out, hashes[k : k + count])
     return out
 
 
