@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from trendlake.llm import language, toxicity
 from trendlake.llm.decontamination import find_benchmark_items
-from trendlake.llm.licenses import scan_licenses
+from trendlake.llm.licenses import NOTICES, scan_licenses
 from trendlake.llm.near_duplicates import near_duplicates
 from trendlake.llm.packing import pack
 from trendlake.llm.spot_signatures import compare_texts, likeness, signatures
@@ -45,6 +45,20 @@ def test_license_notices_are_found_despite_small_changes(spark):
     assert found == {(len(ODD), "MIT", 1.0), (len(ODD) + 1, "Apache-2.0", 1.0)}
 
 
+def test_license_notices_are_found_inside_longer_lines(spark):
+    mit, bsd = (next(text for name, text in reversed(NOTICES[:4]) if name == wanted) for wanted in ("MIT", "BSD-3-Clause"))
+    texts = [
+        "Released under the MIT License. Copyright (c) 2020 Jane Doe",
+        "A long line about a tool, licensed under CC BY 4.0, and more. Released under the MIT License. " + "Other words follow. " * 90,
+        f"Copyright 2020 Jane Doe\n\n{mit.replace('. ', '.' + chr(10) * 2)}\n\nThe end",
+        f"intro {bsd} rest",
+    ]
+    found = sorted((r.doc_id, r.license, r.dice, r.passage) for r in scan_licenses(documents(spark, texts)).collect())
+    assert [f[:2] for f in found] == [(0, "MIT"), (1, "CC-BY-4.0"), (1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause")]
+    assert found[0][2:] == (1.0, "Released under the MIT License")
+    assert len(found[3][3].split()) > 150
+
+
 def test_automaton_finds_terms_within_their_edits():
     def distance(a, b):
         row = list(range(len(b) + 1))
