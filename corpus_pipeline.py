@@ -37,9 +37,21 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, and one row of each document.
+
+    A document without an id goes by a hash of its text, above all usual ids, so
+    that those with an id are kept first.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("__key"), F.struct(*docs.columns).alias("row"))
+    texts = named.select("__key", "row.text")
+    dropped = near_duplicates(texts, id_col="__key").where(~F.col("kept")).select("__key")
+    left = named.join(dropped, "__key", "left_anti")
+    # Only rows of repeated documents are shuffled whole.
+    repeated = named.groupBy("__key").count().where("count > 1").select("__key")
+    once = left.join(repeated, "__key", "left_anti")
+    again = left.join(repeated, "__key", "left_semi").groupBy("__key").agg(F.first("row").alias("row"))
+    return once.union(again).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,3 +21,11 @@ def test_each_stage_drops_what_it_should(spark, scratch):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "score"]
     assert left == [[1, 2, 5, 6, 7], [1, 2, 6, 7], [1, 6, 7], [1, 7]]
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {1, 7}
+
+
+def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark):
+    rows = [(1, "one calm day"), (1, "one calm day"), (2, "ONE calm day"), (None, "one calm day"), (None, "a quiet night"), (None, "a quiet night"), (3, "by the sea")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == [(1, "one calm day"), (3, "by the sea"), (None, "a quiet night")]
