@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm import language, toxicity, warc
+from trendlake.llm.byte_pairs import decode_ids, encode_texts
 from trendlake.llm.decontamination import find_benchmark_items
 from trendlake.llm.html_text import extract_text
 from trendlake.llm.licenses import scan_licenses
 from trendlake.llm.near_duplicates import near_duplicates
 from trendlake.llm.packing import pack
+from trendlake.llm.ranked_search import rank_documents
+from trendlake.llm.source_divergence import source_divergence
 from trendlake.llm.url_filter import domain_rule, filter_urls
 from trendlake.tables import read_table
 from trendlake.workspace import run_folder
@@ -97,3 +100,26 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that share four fifths of their word pairs."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode its ids again, and give digests of both."""
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = encode_texts(docs, tokenizer_path(), keep=["doc_id"]).select(
+        "ids",
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+    )
+    decoded = decode_ids(encoded, tokenizer_path(), keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
