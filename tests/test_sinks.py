@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import log_rows, video
 from trendlake.operators import catalog, reports
-from trendlake.plans import result_jobs
+from trendlake.plans import landed_jobs, result_jobs
 from trendlake.sinks import tables as sink
+from trendlake.sinks.buckets import merge_buckets, read_buckets
 from trendlake.sinks.log import to_log_rows
 from trendlake.tables import read_table
 
@@ -81,10 +85,61 @@ def test_log_append_offsets_dense(spark):
     assert rows.where("key is not null").count() == 0
 
 
-def test_catalog_merge_order_free(spark, odd):
-    pages = read_table(spark, odd, "detail_pages")
-    once = catalog.video_catalog(pages)
-    first, second = pages.where("fetch_id % 2 = 0"), pages.where("fetch_id % 2 = 1")
-    merged = catalog.merge_catalog(catalog.merge_catalog(None, second), first)
-    assert once.exceptAll(merged).count() == 0 and merged.exceptAll(once).count() == 0
-    assert once.count() == once.select("video_id").distinct().count()
+def same_rows(got, want):
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_catalog_merges_in_any_order_into_touched_buckets(spark, scratch, odd):
+    pages, root = read_table(spark, odd, "detail_pages"), scratch + "/catalog"
+    landed_jobs.upsert_video_catalog(pages.where("fetch_id % 2 = 1"), root)
+    landed_jobs.upsert_video_catalog(pages.where("fetch_id % 2 = 0"), root)
+    merged = landed_jobs.upsert_video_catalog(pages.where("fetch_id % 5 = 0"), root)  # merged before
+    assert same_rows(merged, catalog.video_catalog(pages))
+    # A merge of few videos rewrites their buckets; one without a video writes nothing.
+    few = catalog.detail_fetches(pages).orderBy("video_id").limit(3)
+    touched = merge_buckets(few, root, "video_id", catalog.reduce_catalog)
+    assert 1 <= len(touched) <= 3
+    assert len(os.listdir(sink.version_path(root, 4) + "/rows")) <= 3 * 2 + 2  # with checksums and marker
+    assert merge_buckets(few.limit(0), root, "video_id", catalog.reduce_catalog) == []
+    assert same_rows(read_buckets(spark, root), catalog.video_catalog(pages))
+
+
+def test_an_unfinished_merge_is_not_read(spark, scratch):
+    root, rows = scratch + "/table", spark.range(20).withColumn("v", F.lit(1))
+    newest = lambda df: df.groupBy("id").agg(F.max("v").alias("v"))
+    merge_buckets(rows, root, "id", newest, buckets=4)
+    rows.withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(sink.version_path(root, 2) + "/rows")
+    assert read_buckets(spark, root).count() == 20
+    merge_buckets(rows.where("id < 5").withColumn("v", F.lit(7)), root, "id", newest)
+    assert {r.id: r.v for r in read_buckets(spark, root).collect()} == {i: 7 if i < 5 else 1 for i in range(20)}
+
+
+@pytest.mark.parametrize("among", [1, 2, 5])
+def test_messages_are_spread_over_log_partitions_without_gaps(spark, among):
+    texts = spark.range(103).repartition(7).select(F.concat(F.lit("m"), "id").alias("value"))
+    prior = log_rows(spark, ["a", "b", "c"])  # partition 0 ends at 2
+    rows = to_log_rows(texts, partitions=range(among), prior_log=prior).collect()
+    assert sorted(bytes(r.value).decode() for r in rows) == sorted(f"m{i}" for i in range(103))
+    for p in range(among):
+        offsets, first = sorted(r.offset for r in rows if r.partition == p), 3 if p == 0 else 0
+        assert offsets == list(range(first, first + len(offsets)))
+        assert abs(len(offsets) - 103 / among) <= 7
+
+
+def test_files_are_published_line_by_line(spark, scratch):
+    # Made-up export files: a header, a quoted field over two lines, a blank line, carriage returns.
+    files = {"a.csv": "id,title\n1,\"two\nlines\"\n\nlast", "b.csv": "id\r\n2\r\n", "long.csv": "".join(f"{i}\n" for i in range(3000))}
+    for name, text in files.items():
+        os.makedirs(scratch + "/in", exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w", newline="") as file:
+            file.write(text)
+    small = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # several splits a file
+    try:
+        rows = result_jobs.publish_files(spark, scratch + "/in", scratch + "/log", partitions=[0, 1]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small)
+    for name, text in files.items():
+        lines = sorted((r.line_no, bytes(r.value).decode()) for r in rows if r.file_name.endswith("/" + name))
+        assert lines == list(enumerate(text.removesuffix("\n").split("\n"), 1))
+    assert spark.read.parquet(scratch + "/log").count() == len(rows)

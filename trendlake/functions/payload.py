@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trendlake.schemas import record_schema
 
@@ -15,9 +16,16 @@ from trendlake.schemas import record_schema
 # fraction, then 'Z' or an hour:minute offset.
 ISO_INSTANT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
-# JSON parser options: timestamps are accepted only as ISO instants with a
-# zone, so a local or free-form time parses to NULL instead of being guessed.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"}
+# JSON parser options: only what the JSON standard allows is read, and timestamps
+# only as ISO instants with a zone, so a local time is NULL instead of guessed.
+JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# Name of the field that is written after a text to see that the parser got there.
+_AFTER = "\0"
 
 DIGITS_PATTERN = r"\A[0-9]+\z"
 
@@ -27,27 +35,23 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object and nothing else.
+def parse_json_object(text: Column, schema: str | StructType) -> Column:
+    """Parse text under a schema; anything but one complete JSON object gives NULL.
 
-    As the only element of an array, the text must leave an array of length
-    one, which rules out truncated text, a second value and bare NaN.  Text that
-    closes the array itself is told apart by a second element after it.
+    The text is parsed once, as the first field of an object whose second field
+    only follows a text that is whole: cut, trailing or invalid text never gets
+    there.  Parsing is permissive otherwise: inside a valid object a field of the
+    wrong type is NULL while its siblings keep their values.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    whole = alone & F.when(text.rlike(r"\}\s*\]\s*,"), followed).otherwise(True)
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & whole, F.lit(False))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    around = StructType([StructField("value", schema), StructField(_AFTER, IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"\\u0000":0}')), around, JSON_OPTIONS)
+    return F.get(F.filter(F.array(parsed), lambda p: p[_AFTER].isNotNull()), 0)["value"]
 
 
-def parse_json_object(text: Column, schema, options: dict | None = None) -> Column:
-    """Parse text under a schema; anything but one complete JSON object gives NULL.
-
-    Parsing is permissive: inside a valid object a field of the wrong type is
-    NULL while its siblings keep their values.
-    """
-    parsed = F.from_json(text, schema, {**JSON_OPTIONS, **(options or {})})
-    return F.when(is_json_object(text), parsed)
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object and nothing else."""
+    return parse_json_object(text, StructType([])).isNotNull()
 
 
 def parse_record(text: Column, paths: list[str] | tuple[str, ...] | None = None) -> Column:

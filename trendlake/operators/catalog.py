@@ -9,8 +9,11 @@ equi-joins on the video id that Spark plans by size at run time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from trendlake.functions.payload import (
     digits_to_long,
@@ -18,7 +21,7 @@ from trendlake.functions.payload import (
     parse_json_object,
     trimmed_upper,
 )
-from trendlake.schemas import REGION_CODES
+from trendlake.schemas import REGION_CODES, VIDEO_RECORD, record_schema
 
 # Kind of a video resource, as the API labels it in search hits and details.
 VIDEO_KIND = "vid#video"
@@ -126,11 +129,22 @@ def video_catalog(detail_pages: DataFrame) -> DataFrame:
     return reduce_catalog(detail_fetches(detail_pages))
 
 
-def merge_catalog(current: DataFrame | None, detail_pages: DataFrame) -> DataFrame:
-    """The catalogue after merging new detail responses into the current one."""
-    fresh = detail_fetches(detail_pages)
-    rows = fresh if current is None else current.select(*CATALOG_COLUMNS).unionByName(fresh)
-    return reduce_catalog(rows)
+def part_projection(detail_pages: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Video records of usable detail responses with only the chosen parts.
+
+    One row per item: fetch_id, item_pos, kind, etag, id, and a struct for each
+    part, in the order given.  Other parts are not parsed.  A part that a record
+    lacks is NULL, one that records do not have at all is an error.
+    """
+    offered = [f.name for f in VIDEO_RECORD if isinstance(f.dataType, StructType)]
+    unknown = [p for p in parts if p not in offered]
+    if unknown or not parts or len(set(parts)) < len(parts):
+        raise ValueError(f"parts must be different ones of {offered}, not {list(parts)}")
+    columns = ["kind", "etag", "id", *parts]
+    page = StructType([StructField("items", ArrayType(record_schema(columns)))])
+    parsed = detail_pages.where(F.col("http_status") == 200).select("fetch_id", parse_json_object(F.col("body"), page).alias("page"))
+    items = parsed.select("fetch_id", F.posexplode("page.items").alias("pos", "item"))
+    return items.select("fetch_id", (F.col("pos") + 1).cast("int").alias("item_pos"), *(F.col("item." + c).alias(c) for c in columns))
 
 
 def category_details(search_pages: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.payload import parse_record, utf8_text
 from trendlake.schemas import DEFAULT_TOPIC
 from trendlake.sources.landed import parsed_pages
-from trendlake.sources.log import MESSAGE_KEY, topic_messages
+from trendlake.sources.log import MESSAGE_KEY, possible_copies, topic_messages
 
 
 # Reference SQL (DuckDB) for offset_gaps over a `video_log` view.
@@ -33,14 +33,13 @@ FROM video_log GROUP BY ALL
 def log_dedup(log: DataFrame) -> DataFrame:
     """One row per distinct (topic, partition, offset) with how many landed copies it had.
 
-    Copies are identical, so the partial aggregate keeps any one of them.
+    Copies are identical, so whole rows are counted.  Only messages that may be
+    copies are shuffled with their payload.
     """
-    return log.groupBy(*MESSAGE_KEY).agg(
-        F.first("timestamp").alias("timestamp"),
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.count("*").alias("copies"),
-    ).select("topic", "partition", "offset", "timestamp", "key", "value", "copies")
+    columns = [*MESSAGE_KEY, "timestamp", "key", "value"]
+    single, possible = possible_copies(log.select(*columns))
+    counted = possible.groupBy(*columns).agg(F.count("*").alias("copies"))
+    return single.withColumn("copies", F.lit(1).cast("long")).unionByName(counted)
 
 
 def log_compaction(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

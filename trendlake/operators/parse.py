@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from trendlake.functions.payload import (
     DIGITS_PATTERN,
@@ -23,7 +24,7 @@ from trendlake.functions.payload import (
     utf8_text,
 )
 from trendlake.schemas import DEFAULT_TOPIC, FLAT_COLUMNS, VIDEO_RECORD, declared_paths
-from trendlake.sources.log import distinct_messages, topic_messages
+from trendlake.sources.log import distinct_messages, landed_once, topic_messages
 
 IDENTITY = ("partition", "offset")
 
@@ -42,18 +43,31 @@ def parsed_messages(
     """One row per distinct message of the topic with its parsed fields.
 
     With `paths` only those declared fields are parsed and, when `flatten` is
-    set, each becomes a column named after its last path segment.  Without
-    `paths` the whole record is kept as the struct column `data`.  Landing
+    set, each becomes a column named after its last path segment, and landing
     copies are removed after narrowing, so the shuffle carries only what the
-    caller asked for.
+    caller asked for.  Without `paths` the whole record is kept as the struct
+    column `data`.
     """
     record = parse_record(utf8_text(F.col("value")), paths)
-    rows = topic_messages(log, topic).select(*keep, record.alias("data"))
-    if paths and flatten:
+    rows = topic_messages(log, topic)
+    if not paths:
+        # A whole record is as large as its message, so copies go before parsing.
+        return landed_once(rows.select("topic", *dict.fromkeys((*IDENTITY, *keep)), "value")).select(*keep, record.alias("data"))
+    rows = rows.select(*keep, record.alias("data"))
+    if flatten:
         rows = rows.select(*keep, *(F.col("data." + p).alias(field_alias(p)) for p in paths))
     return distinct_messages(rows, [k for k in IDENTITY if k in keep])
 
 
+def payload_parse(log: DataFrame, topic: str = DEFAULT_TOPIC, schema: StructType = VIDEO_RECORD) -> DataFrame:
+    """Every message as one row: partition, offset, and its record under the schema as `data`.
+
+    A message that is not one complete JSON object keeps its row, with a NULL record.
+    """
+    rows = landed_once(topic_messages(log, topic).select("topic", *IDENTITY, "value"))
+    return rows.select(*IDENTITY, parse_json_object(utf8_text(F.col("value")), schema).alias("data"))
+
+
 def flatten_record(data: str = "data") -> list[Column]:
     """The 24 reported columns of a parsed record, in order; `kind` is dropped."""
     return [F.col(f"{data}.{path}").alias(name) for name, path in FLAT_COLUMNS]
@@ -92,46 +106,41 @@ REASONS = (
 )
 
 
-def judge_messages(log: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def _judged_schema() -> StructType:
+    """The record schema with viewCount as it was sent, text or not."""
+    parts = {f.name: f.dataType for f in VIDEO_RECORD}
+    counters = [StructField(f.name, VariantType() if f.name == "viewCount" else f.dataType) for f in parts["statistics"]]
+    return StructType([StructField(n, StructType(counters) if n == "statistics" else kind) for n, kind in parts.items()])
+
+
+def judge_messages(log: DataFrame, topic: str = DEFAULT_TOPIC, copies: bool = True) -> DataFrame:
     """Every distinct message with its parsed record and the first reason it is unusable.
 
     Columns: partition, offset, timestamp, value (raw bytes), data (the parsed
     record), reason (NULL when usable) and ok.  A counter that arrives as a
     JSON number is a bad counter even though the record keeps its digits.
+    Each message is parsed once.  `copies` says whether the log may hold landing
+    copies, which then are removed first.
     """
-    text = utf8_text(F.col("value"))
-    viewcount_number = parse_json_object(text, "statistics STRUCT<viewCount: DOUBLE>")
-    rows = topic_messages(log, topic).select(
-        *IDENTITY,
-        "timestamp",
-        "value",
-        text.alias("_text"),
-    )
-    rows = distinct_messages(rows).select(
-        *IDENTITY,
-        "timestamp",
-        "value",
-        "_text",
-        is_json_object(F.col("_text")).alias("_is_object"),
-        parse_record(F.col("_text")).alias("data"),
-        viewcount_number.alias("_number"),
-    )
-    d = F.col("data")
-    view_text = d["statistics"]["viewCount"]
+    rows = topic_messages(log, topic).select("topic", *IDENTITY, "timestamp", "value")
+    if copies:
+        rows = landed_once(rows)
+    rows = rows.select(*IDENTITY, "timestamp", "value", utf8_text(F.col("value")).alias("_text"))
+    d, views = F.col("data"), F.col("data.statistics.viewCount")
+    rows = rows.select("*", parse_json_object(F.col("_text"), _judged_schema()).alias("data"))
+    view_text = F.try_variant_get(views, "$", "string")
+    view_kind = F.schema_of_variant(views)
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), "null_value")
         .when(F.col("_text").isNull(), "not_utf8")
-        .when(~F.col("_is_object"), "not_json")
+        .when(d.isNull(), "not_json")
         .when(d["id"].isNull() | (d["id"] == ""), "no_id")
         .when(d["snippet"]["categoryId"].isNull(), "no_category")
         .when(d["snippet"]["publishedAt"].isNull(), "bad_published")
-        .when(
-            view_text.isNotNull()
-            & (F.col("_number")["statistics"]["viewCount"].isNotNull() | ~view_text.rlike(DIGITS_PATTERN)),
-            "bad_counter",
-        )
+        .when((view_kind != "VOID") & ((view_kind != "STRING") | ~view_text.rlike(DIGITS_PATTERN)), "bad_counter")
     )
-    return rows.select(*IDENTITY, "timestamp", "value", "data", reason.alias("reason")).withColumn(
+    record = d.withField("statistics.viewCount", view_text)
+    return rows.select(*IDENTITY, "timestamp", "value", record.alias("data"), reason.alias("reason")).withColumn(
         "ok", F.col("reason").isNull()
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators import catalog, chains, csv_records, reports
 from trendlake.sinks import tables as sink
+from trendlake.sinks.buckets import merge_buckets, read_buckets
 from trendlake.sinks.log import append_to_log, to_log_rows
 from trendlake.sources.landed import quarantined_responses
 from trendlake.sources.landed import response_items as split_items
@@ -89,13 +90,11 @@ def category_search(spark: SparkSession, tables_dir: str, cap: int | None = None
 
 
 def upsert_video_catalog(detail_pages: DataFrame, root: str) -> DataFrame:
-    """Merge landed detail responses into the versioned catalogue at `root`; returns it."""
-    spark = detail_pages.sparkSession
-    current = sink.current_version(spark, root)
-    previous = spark.read.parquet(current[1]) if current else None
-    merged = catalog.merge_catalog(previous, detail_pages)
-    path = sink.write_next_version(merged, root, current[0] if current else None)
-    return spark.read.parquet(path)
+    """Merge landed detail responses into the catalogue stored in buckets at `root`; returns it."""
+    fetches = catalog.detail_fetches(detail_pages)
+    merge_buckets(fetches, root, "video_id", catalog.reduce_catalog)
+    merged = read_buckets(detail_pages.sparkSession, root)
+    return catalog.reduce_catalog(fetches) if merged is None else merged
 
 
 def video_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +102,11 @@ def video_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_video_catalog(read_table(spark, tables_dir, DETAIL_PAGES), root)
 
 
+def part_projection(spark: SparkSession, tables_dir: str, parts=("snippet", "statistics")) -> DataFrame:
+    """Landed video records with the chosen parts only."""
+    return catalog.part_projection(read_table(spark, tables_dir, DETAIL_PAGES), parts)
+
+
 def category_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = catalog.video_catalog(read_table(spark, tables_dir, DETAIL_PAGES))
     return catalog.category_details(read_table(spark, tables_dir, SEARCH_PAGES), cat)

@@ -25,6 +25,10 @@ def video_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.video_flatten(_log(spark, tables_dir))
 
 
+def payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse.payload_parse(read_table(spark, tables_dir, LOG))
+
+
 def payload_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.payload_encode(_log(spark, tables_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.schemas import DEFAULT_TOPIC, LOG_COLUMNS
+from trendlake.workspace import stored
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -83,7 +84,33 @@ def log_scan(
     each appear.  Columns are the log's own, unchanged.
     """
     rows = topic_messages(log, topic).where(offset_filter(starting_offsets))
-    return rows.select(*LOG_COLUMNS).distinct()
+    return landed_once(rows.select(*LOG_COLUMNS))
+
+
+#: Offsets that are looked at together when copies are told from other messages.
+BLOCK_OFFSETS = 256
+
+
+def possible_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a log into messages that landed once and those that may have landed again.
+
+    Batches land again as a whole, so copies lie close together.  Blocks of
+    neighbouring offsets that hold a copy are found from the identities alone and
+    stored.  While that table is small, Spark sends it to every task, and no
+    payload is moved to split the log; beyond that size it joins by shuffling.
+    """
+    block = F.floor(F.col("offset") / BLOCK_OFFSETS).alias("_block")
+    repeated = rows.groupBy(*MESSAGE_KEY).count().where("count > 1")
+    blocks = stored(repeated.select("topic", "partition", block).distinct(), "repeated_blocks")
+    blocked, key = rows.select("*", block), ["topic", "partition", "_block"]
+    split = lambda how: blocked.join(blocks, key, how).select(rows.columns)
+    return split("left_anti"), split("left_semi")
+
+
+def landed_once(rows: DataFrame) -> DataFrame:
+    """Remove landing copies, shuffling only messages that may be copies with their payload."""
+    single, possible = possible_copies(rows)
+    return single.unionByName(possible.distinct())
 
 
 def distinct_messages(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
