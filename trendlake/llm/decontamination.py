@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from trendlake.llm.bitmap import key_bitmap, may_hold
 from trendlake.llm.storage import stored
 from trendlake.llm.words import chain, chain_on, hash_words, plain_tokens
+from trendlake.llm.workers import in_slices
 
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml l s ms min h hr day days week weeks month months year years second"
@@ -165,7 +166,7 @@ def find_benchmark_items(
     )
     lengths = sorted(r.length for r in whole.select("length").distinct().collect())
     wanted = key_bitmap(items.select("window").union(whole.select("window")).union(whole.select("prefix")))
-    found = texts.mapInArrow(lambda batches: _windows(batches, wanted, lengths), _WINDOWS).drop("plain")
+    found = texts.mapInArrow(in_slices(lambda batches: _windows(batches, wanted, lengths)), _WINDOWS).drop("plain")
     items = items.unionByName(whole.select("id", "window", F.col("window").alias("plain")), allowMissingColumns=True)
 
     items = items.select(

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.workers import in_slices
+
 UNDETERMINED = "und"
 #: A score under this means that no codeword fits clearly.
 AMBIGUOUS = 0.4
@@ -106,7 +108,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     share = {row.lang: min(steps, steps * per_language // max(row.texts, 1)) for row in sizes}
     limit = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))[F.col("lang")]
     sample = usable.where(F.pmod("hash", F.lit(steps)) < limit).dropDuplicates(["lang", "hash"]).select("lang", "text")
-    rows = sample.mapInArrow(_featurise, "lang string, features binary").toArrow()
+    rows = sample.mapInArrow(in_slices(_featurise), "lang string, features binary").toArrow()
 
     languages = sorted(share)
     known = np.array([languages.index(x) for x in rows["lang"].to_pylist()], dtype=np.int64)
@@ -148,5 +150,5 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
     kept = docs.select(*(keep or []))
     kinds = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return docs.select(F.col(text_col).alias("__text"), *(keep or [])).mapInArrow(
-        lambda batches: _predict(batches, model), "lang_pred string, score double" + kinds
+        in_slices(lambda batches: _predict(batches, model)), "lang_pred string, score double" + kinds
     )

@@ -28,6 +28,7 @@ from trendlake.llm.bitmap import key_bitmap, may_hold
 from trendlake.llm.components import component_labels
 from trendlake.llm.storage import stored
 from trendlake.llm.words import mix, shingles, spaced_words
+from trendlake.llm.workers import in_slices
 
 PACKED_MINIMA = 128
 BLOCK_SHINGLES = 1 << 20
@@ -195,7 +196,7 @@ def near_duplicates(
     work = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(
         work.mapInArrow(
-            lambda batches: _sign(batches, shingle_words, bands, band_rows),
+            in_slices(lambda batches: _sign(batches, shingle_words, bands, band_rows)),
             "id long, n long, d1 long, d2 long, keys array<long>, packed array<long>",
         ),
         "signatures",
@@ -232,7 +233,7 @@ def near_duplicates(
         bitmap = key_bitmap(wanted)
         return stored(
             work.where("id is not null")
-            .mapInArrow(lambda batches: _shingle_sets(batches, shingle_words, bitmap), "id long, shingles binary")
+            .mapInArrow(in_slices(lambda batches: _shingle_sets(batches, shingle_words, bitmap)), "id long, shingles binary")
             .join(wanted, "id", "left_semi")
             .groupBy("id")
             .agg(F.first("shingles").alias("shingles")),
@@ -245,7 +246,7 @@ def near_duplicates(
         likely.join(side("id"), "id")
         .join(side("pivot"), "pivot")
         .select(F.col("pivot").alias("a"), F.col("id").alias("b"), "pivot_shingles", "id_shingles")
-        .mapInArrow(lambda batches: _confirm(batches, percent), "a long, b long")
+        .mapInArrow(in_slices(lambda batches: _confirm(batches, percent)), "a long, b long")
     )
     confirmed = stored(confirmed, "links")
     found = component_labels(confirmed)

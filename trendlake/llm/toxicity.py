@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.workers import in_slices
+
 #: Common insults, known before any training.
 INSULTS = "clown disgusting dumbass garbage idiot imbecile jerk loser moron pathetic scum scumbag stupid trash worthless".split()
 #: Words before a term that report it rather than use it.
@@ -253,7 +255,7 @@ def train(
         hits, texts = seen.get(term, (0, 0))
         terms[term] = (hits + 4) / (texts + 5)
     spelled = sorted(terms)
-    close = sample.where("toxic = 0").select("text").mapInArrow(lambda b: _close_words(b, spelled), "word string").distinct().collect()
+    close = sample.where("toxic = 0").select("text").mapInArrow(in_slices(lambda b: _close_words(b, spelled)), "word string").distinct().collect()
     sample.unpersist()
     return ToxicityModel(terms, ORDINARY.union(r.word for r in close))
 
@@ -272,6 +274,6 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text", k
     kept = docs.select(*(keep or []))
     kinds = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     scored = docs.select(F.col(text_col).alias("__text"), *(keep or [])).mapInArrow(
-        lambda batches: _score(batches, model), "score double" + kinds
+        in_slices(lambda batches: _score(batches, model)), "score double" + kinds
     )
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
