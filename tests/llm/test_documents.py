@@ -39,6 +39,26 @@ def test_pieces_are_the_tokenizer_s_ids_cut_at_powers_of_two(spark):
     assert pack(documents(spark, []), path).count() == 0
 
 
+def test_long_runs_of_one_character_are_packed(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 1_200_000, "a" + " " * 1_200_000 + "b", "\n" * 600_000 + "x", "-" * 600_000, "a \n" + " " * 60_000 + "\nq" + "\t" * 50_000 + " z"]
+    found = {}
+    for p in sorted(pack(documents(spark, texts), path).collect(), key=lambda p: (p.doc_id, p.start)):
+        found.setdefault(p.doc_id, []).append(p.ids)
+    tokenizer = Tokenizer.from_file(path)
+    for k, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(found[k]), "<u4")
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
+def test_one_more_word_changes_few_signatures():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(5000)]
+    for length in [*range(20, 140), 400, 511, 512, 513, 2000]:
+        text = rng.choices(words, k=length)
+        assert likeness(signatures(" ".join(text)), signatures(" ".join([*text, rng.choice(words)]))) > 0.85
+
+
 def test_license_notices_are_found_despite_small_changes(spark):
     texts = [*ODD, "Intro\nReleased under the  MIT license\nmore text", "Licensed under the Apache License,\nVersion 2.0.\n\nrest", "released under pressure"]
     found = {(r.doc_id, r.license, round(r.dice, 2)) for r in scan_licenses(documents(spark, texts)).collect()}

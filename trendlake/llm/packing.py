@@ -8,6 +8,7 @@ documents and none needs padding.  Batches are formed from one length at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,18 +18,11 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def _byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
+from trendlake.llm.byte_pairs import byte_symbols, load_pairs
+from trendlake.llm.workers import in_slices
 
-    Printable Latin-1 characters stand for themselves; the other bytes take the
-    characters from U+0100 on, in order.
-    """
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_GAP = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 
 @lru_cache(maxsize=1)
@@ -36,12 +30,28 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     """The byte-level BPE of a tokenizer JSON file, whose ids are in merge order."""
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = json.load(file)
-    symbols = _byte_symbols()
+    symbols = {c: b for b, c in enumerate(byte_symbols())}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(symbols[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding, tokenizer_file: str) -> np.ndarray:
+    """The ids of a whole text.
+
+    Very long white space overflows the encoding's splitter.  It is a word of its
+    own, but for a last character before other text, and is encoded apart.
+    """
+    parts, at = [], 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at : gap.start()], allowed_special="all"))
+        parts.append(np.frombuffer(load_pairs(tokenizer_file).encode_word(text[gap.start() : end]), np.int32))
+        at = end
+    parts.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts)
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two that add up to tokens, none over longest, in falling order."""
     rest = tokens % longest
@@ -55,7 +65,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, lo
     for batch in batches:
         rows: list[list] = [[] for _ in names]
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(token_ids(text.as_py() or "", encoding, tokenizer_file), end_id).astype("<u4")
             start = 0
             for length in piece_lengths(len(ids), longest):
                 for column, value in zip(rows, (doc, start, length, len(ids), ids[start : start + length].tobytes())):
@@ -86,7 +96,7 @@ def pack(
     if longest & (longest - 1):
         raise ValueError("longest must be a power of two")
     pieces = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        lambda batches: _cut(batches, tokenizer_file, end_id, longest),
+        in_slices(lambda batches: _cut(batches, tokenizer_file, end_id, longest)),
         "id long, start long, length long, doc_tokens long, ids binary",
     )
     return pieces.select(
