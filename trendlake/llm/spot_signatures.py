@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.words import chain, hash_words, mix, plain_tokens
+from trendlake.llm.workers import in_slices
 
 #: Common words of English, French, German and Spanish.
 ANCHORS = (
@@ -27,7 +28,7 @@ ANCHORS = (
 ).split()
 
 CHAIN_WORDS = 2
-SHORT_WORDS = 64
+MORE_ANCHORS = 64
 PARTITION_BASE = 1.25
 
 _ANCHOR_HASHES = np.unique(hash_words(ANCHORS))
@@ -36,16 +37,17 @@ _ANCHOR_HASHES = np.unique(hash_words(ANCHORS))
 def signatures(text: str | None) -> np.ndarray:
     """The sorted set of a text's chains, each with the anchor that it follows.
 
-    Lists and tables have few common words, so an eighth of all words, chosen by
-    hash, are anchors as well; in texts under 64 words every word is.  Only a
-    text without words has no signatures.
+    Lists and tables have few common words, so a share of all words, chosen by
+    hash, are anchors as well: about 64 of them, and an eighth at least.  The share
+    falls little by little as texts grow, so a word more or less never changes much.
+    Only a text without words has no signatures.
     """
     words = plain_tokens(text).hashes
     if not len(words):
         return words
     common = np.isin(words, _ANCHOR_HASHES)
-    spacing = np.uint64(1 if len(words) < SHORT_WORDS else 8)
-    anchors = np.flatnonzero(common | (words % spacing == 0))
+    share = max(MORE_ANCHORS / max(len(words), MORE_ANCHORS), 1 / 8)
+    anchors = np.flatnonzero(common | (words >> np.uint64(32) < np.uint64(share * (1 << 32))))
     content = np.flatnonzero(~common)
     following = np.searchsorted(content, anchors, "right")
     chains = chain(words[content], CHAIN_WORDS)
@@ -100,4 +102,4 @@ def compare_texts(docs: DataFrame, text_col: str, others: list[str], keep: list[
     schema = ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
     schema += "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     work = docs.select(*(F.col(c).alias(f"__{k}") for k, c in enumerate(columns)), *keep)
-    return work.mapInArrow(lambda batches: _compare(batches, len(columns), least, names + keep), schema)
+    return work.mapInArrow(in_slices(lambda batches: _compare(batches, len(columns), least, names + keep)), schema)
