@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -25,12 +26,13 @@ def vocabulary():
 def test_ids_are_the_tokenizer_s_for_any_mix_of_characters(vocabulary):
     pairs, tokenizer, rng = byte_pairs.load_pairs(vocabulary), Tokenizer.from_file(vocabulary), random.Random(5)
     alphabets = ["ab", "aeinst h", "  \n\t\x1c 　", "é中文日 á", "=-_#*", "0123 ²", "'sdrevlm t", "The quick, brown."]
+    bytes_of = byte_pairs.token_bytes(json.load(open(vocabulary, encoding="utf-8")))
     for _ in range(6000):
         text = "".join(rng.choice(rng.choice(alphabets)) if rng.random() < 0.2 else rng.choice(alphabets[_ % 8]) for _ in range(rng.randrange(40)))
         ids = array("i")
         pairs.encode(text, ids)
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
-        assert pairs.decode(ids.tolist()) == text
+        assert byte_pairs.decode(ids.tolist(), bytes_of) == text
 
 
 def test_whole_texts_are_encoded_and_decoded(spark, vocabulary):

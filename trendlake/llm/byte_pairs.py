@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.workers import in_slices
+
 #: How byte-level vocabularies cut a text into words before any merging.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
@@ -42,6 +44,19 @@ def byte_symbols() -> list[str]:
     return [chr(b if 33 <= b <= 126 or 161 <= b <= 255 and b != 173 else next(others)) for b in range(256)]
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """What each id stands for."""
+    special = {t["content"] for t in spec["added_tokens"]}
+    byte_of = {c: b for b, c in enumerate(byte_symbols())}
+    words = {i: bytes(byte_of[c] for c in word) for word, i in spec["model"]["vocab"].items() if word not in special}
+    return words | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+def decode(ids: list[int], bytes_of: dict[int, bytes]) -> str:
+    """The text of ids; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""
+    return b"".join([bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
+
+
 def _remember(memory: dict, key, value) -> None:
     if len(memory) >= REMEMBERED:
         memory.clear()
@@ -49,7 +64,7 @@ def _remember(memory: dict, key, value) -> None:
 
 
 class BytePairs:
-    """A vocabulary with its merges, ready to encode and decode."""
+    """A vocabulary with its merges, ready to encode."""
 
     def __init__(self, spec: dict):
         vocabulary = spec["model"]["vocab"]
@@ -58,14 +73,10 @@ class BytePairs:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.split = regex.compile(WORD)
 
-        symbols = byte_symbols()
-        byte_of = {c: b for b, c in enumerate(symbols)}
-        self.bytes_of = {i: bytes(byte_of[c] for c in word) for word, i in vocabulary.items() if word not in special}
-        self.bytes_of |= {i: word.encode() for word, i in special.items()}
-
+        self.bytes_of = token_bytes(spec)
         # The tokens at either edge of a token while it is being merged, each
         # with the rank of the merge that uses it up.
-        self.left_edge = {vocabulary[c]: [(vocabulary[c], _NEVER)] for c in symbols if c in vocabulary}
+        self.left_edge = {vocabulary[c]: [(vocabulary[c], _NEVER)] for c in byte_symbols() if c in vocabulary}
         self.right_edge = dict(self.left_edge)
         self.merges: dict[tuple[int, int], int] = {}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -84,8 +95,8 @@ class BytePairs:
         self.tokens.make_automaton()
 
         self.lengths = {i: len(self.bytes_of[i]) for i in self.left_edge}
-        self.words: dict[str, list[int]] = {}
-        self.spaced: dict[str, list[int]] = {}  # by what follows the space
+        self.words: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}  # by what follows the space
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def _stay_apart(self, a: int, b: int, before: int = _NEVER) -> bool:
@@ -100,8 +111,8 @@ class BytePairs:
                     return False
         return True
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of one word."""
+    def encode_word(self, word: str) -> bytes:
+        """The ids of one word, 4 bytes each."""
         data = word if word.isascii() else word.encode("utf-8", "surrogatepass").decode("latin-1")
         pairs, lengths = self.pairs, self.lengths
         last = [0] * len(data)
@@ -120,24 +131,28 @@ class BytePairs:
                     continue
             last[end] = token
             done = end
-        ids, end = [], len(data) - 1
+        ids, end = array("i"), len(data) - 1
         while end >= 0:
             ids.append(last[end])
             end -= lengths[last[end]]
         ids.reverse()
-        return ids
-
-    def encode_part(self, part: str) -> list[int]:
-        """The ids of a part of a text that begins and ends where words do."""
-        ids: list[int] = []
-        for word in self.split.findall(part):
-            known = self.words.get(word)
+        return ids.tobytes()
+
+    def encode_part(self, part: str) -> bytes:
+        """The ids of a part of a text that begins and ends where words do, 4 bytes each."""
+        words = self.split.findall(part)
+        if len(words) == 1:
+            return self.encode_word(part)
+        found = []
+        for word in words:
+            memory, key = (self.spaced, word[1:]) if word[0] == " " else (self.words, word)
+            known = memory.get(key)
             if known is None:
                 known = self.encode_word(word)
                 if len(word) <= _SHORT:
-                    _remember(self.words, word, known)
-            ids += known
-        return ids
+                    _remember(memory, key, known)
+            found.append(known)
+        return b"".join(found)
 
     def encode(self, text: str, ids: array) -> None:
         """Append the ids of a text."""
@@ -164,27 +179,27 @@ class BytePairs:
                     waiting += " " + part
                     continue
                 if part[-1].isspace() or len(part) > _SHORT:
-                    ids.extend(self.encode_part(waiting))
+                    ids.frombytes(self.encode_part(waiting))
                     waiting = " " + part
                     continue
                 known = self.encode_part(" " + part)
                 _remember(spaced, part, known)
             if waiting:
-                ids.extend(self.encode_part(waiting))
+                ids.frombytes(self.encode_part(waiting))
                 waiting = ""
-            ids.extend(known)
-        ids.extend(self.encode_part(waiting))
+            ids.frombytes(known)
+        ids.frombytes(self.encode_part(waiting))
+
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
+def _read(tokenizer_file: str) -> dict:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return json.load(file)
 
 
 @lru_cache(maxsize=1)
 def load_pairs(tokenizer_file: str) -> BytePairs:
     """The byte-level BPE of a tokenizer JSON file."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        return BytePairs(json.load(file))
+    return BytePairs(_read(tokenizer_file))
 
 
 def _lists(ids: array, ends: list[int]) -> pa.Array:
@@ -205,16 +220,17 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer_file: str, names: list[
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer_file: str, names: list[str]) -> Iterator[pa.RecordBatch]:
-    pairs = load_pairs(tokenizer_file)
+    bytes_of = token_bytes(_read(tokenizer_file))
     for batch in batches:
-        texts = pa.array((pairs.decode(ids.as_py() or []) for ids in batch.column(0)), pa.string())
+        ids, ends = batch.column(0).values.to_numpy(), batch.column(0).offsets.to_numpy()
+        texts = pa.array((decode(ids[a:b].tolist(), bytes_of) for a, b in zip(ends[:-1], ends[1:])), pa.string())
         yield pa.RecordBatch.from_arrays([texts, *batch.columns[1:]], names=names)
 
 
 def _mapped(rows: DataFrame, source: str, step, made: str, kind: str, tokenizer_file: str, keep: list[str]) -> DataFrame:
     kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema)
     work = rows.select(F.col(source).alias("__source"), *keep)
-    return work.mapInArrow(lambda batches: step(batches, tokenizer_file, [made, *keep]), f"{made} {kind}{kept}")
+    return work.mapInArrow(in_slices(lambda batches: step(batches, tokenizer_file, [made, *keep])), f"{made} {kind}{kept}")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
