@@ -60,20 +60,20 @@ def poll_sequence(entries: DataFrame) -> DataFrame:
 def chart_page(log: DataFrame, topic: str = DEFAULT_TOPIC, size: int = PAGE_SIZE) -> DataFrame:
     """Every logged chart cut into pages of `size`, with a flag for more pages.
 
-    Rank is the entry's place within its poll by chart_pos (a window over
-    one poll's chart, a few hundred rows); has_next says the poll holds an
-    entry beyond the page, from a per-poll count joined back.
+    Rank is the entry's place within its poll by chart_pos; has_next says the
+    poll holds an entry beyond the page.  Both come from one window over a poll's
+    chart, a few hundred rows.
     """
-    entries = chart_entries(log, topic)
-    ranked = entries.select(
+    chart = Window.partitionBy("poll_id").orderBy("chart_pos")
+    ranked = chart_entries(log, topic).select(
         "poll_id",
         "region",
         "video_id",
-        F.row_number().over(Window.partitionBy("poll_id").orderBy("chart_pos")).alias("rank"),
+        F.row_number().over(chart).alias("rank"),
+        F.count("*").over(chart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
     )
-    size_per_poll = entries.groupBy("poll_id").agg(F.count("*").alias("n"))
     page_no = F.floor((F.col("rank") - 1) / size).cast("int")
-    return ranked.join(size_per_poll, "poll_id").select(
+    return ranked.select(
         "poll_id",
         "region",
         page_no.alias("page_no"),

@@ -76,16 +76,19 @@ def approx_view_quantiles(log: DataFrame, topic: str = DEFAULT_TOPIC, accuracy:
     )
 
 
-def heavy_hitter_channels(log: DataFrame, topic: str = DEFAULT_TOPIC, share: float = 0.01) -> DataFrame:
-    """Channels holding at least `share` of all messages.
+def heavy_hitter_channels(log: DataFrame, topic: str = DEFAULT_TOPIC, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Channels holding at least `share` of all messages, and none with under half of that.
 
+    One pass counts messages in a sketch of the most frequent channels, which
+    follows `tracked` of them at a time and so needs the same memory however many
+    there are.  Its counts are off by a few messages in `tracked` at most.
     Messages without a channel count in the total but belong to no channel.
-    The total is a scalar subquery over the same per-channel aggregate, so
-    Spark reuses that exchange instead of scanning the log twice.
     """
     parsed = parsed_messages(log, topic, ["snippet.channelId"])
-    per_channel = parsed.groupBy("channelId").agg(F.count("*").alias("n"))
-    total = per_channel.select(F.sum("n")).scalar()
-    return per_channel.where(F.col("channelId").isNotNull() & (F.col("n") >= total * F.lit(share))).select(
-        F.col("channelId").alias("channel_id"), F.col("n").cast("double").alias("est_messages")
+    # No more than 4 / 3 of 1 / share channels can reach three quarters of the share.
+    most = min(int(2 / share), tracked)
+    top = parsed.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(channelId, {most}, {tracked})").alias("top"))
+    found = top.select("total", F.explode("top").alias("t")).where(F.col("t.item").isNotNull())
+    return found.where(F.col("t.count") >= F.col("total") * F.lit(0.75 * share)).select(
+        F.col("t.item").alias("channel_id"), F.col("t.count").cast("double").alias("est_messages")
     )
