@@ -185,6 +185,13 @@ def test_benchmark_items_without_a_template_are_found_as_they_stand(spark):
     assert sorted(tuple(r) for r in found) == [(k, k % 6, 1.0, 1.0) for k in (0, 1, 2, 3, 6, 7, 8, 9)]
 
 
+def test_short_items_are_no_common_phrases(spark):
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Not at all.")], "item_id long, text string")
+    texts = ["He said yes to it.", "Is it?\nYes\nGood", "It is not at all warm.", "Warm? Not at all! Cold.", "yes"]
+    found = find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 1)}
+
+
 def brute_components(texts, length, percent=80):
     sets = []
     for text in texts:

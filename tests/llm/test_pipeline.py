@@ -29,3 +29,11 @@ def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark):
     left = corpus_pipeline.one_of_each(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == [(1, "one calm day"), (3, "by the sea"), (None, "a quiet night")]
+
+
+def test_benchmark_items_go_without_an_id_too(spark, scratch):
+    item = "Which river runs through the old town before it meets the sea near the harbour"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, "a calm day"), (4, f"So: {item}."), (5, None)], "doc_id long, text string")
+    left = corpus_pipeline.without_benchmark(spark, docs, scratch)
+    assert sorted(map(tuple, left.collect()), key=str) == [(5, None), (None, "a calm day")]

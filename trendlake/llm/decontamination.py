@@ -43,8 +43,8 @@ _NUMBER, _NAME, _UNIT = hash_words(["numberslot", "nameslot", "unitslot"])
 _WINDOWS = "id long, place long, plain long, window long, slots array<long>"
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A text's words with placeholders for its slots, its own words, which are slots, and which may be names.
+def template(text: str | None) -> tuple[np.ndarray, ...]:
+    """A text's words with placeholders for its slots, its own words, which are slots, which may be names, which open sentences.
 
     A word with a digit is a number, a unit follows a number, and a name has a
     capital inside a sentence.  Capitalised words that open one may be names.
@@ -56,7 +56,7 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     capital = words.capital & ~words.number & ~unit
     name = capital & ~words.opens
     out[words.number], out[unit], out[name] = _NUMBER, _UNIT, _NAME
-    return out, words.hashes, words.number | unit | name, capital & words.opens
+    return out, words.hashes, words.number | unit | name, capital & words.opens, words.opens
 
 
 def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +72,13 @@ def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "length", "window", "prefix"])
 
 
-def _runs(values: np.ndarray, lengths: list[int], wanted: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Place and hash of the runs of these lengths that the filter lets through."""
+def _runs(values: np.ndarray, opens: np.ndarray, lengths: list[int], wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Place and hash of the runs of these lengths that the filter lets through.
+
+    A run shorter than a window may be any common phrase, so it must fill whole
+    sentences or lines.
+    """
+    ends = np.append(opens, True)
     for length in lengths:
         hashes = chain(values, min(length, PREFIX))[: max(0, len(values) - length + 1)]
         places = np.flatnonzero(may_hold(wanted, hashes))
@@ -85,6 +90,9 @@ def _runs(values: np.ndarray, lengths: list[int], wanted: np.ndarray) -> Iterato
         if length > PREFIX:
             told = may_hold(wanted, hashes)
             places, hashes = places[told], hashes[told]
+        if length < WINDOW:
+            whole = opens[places] & ends[places + length]
+            places, hashes = places[whole], hashes[whole]
         # A text that repeats an item holds it once.
         found, first = np.unique(hashes, return_index=True)
         yield from zip(places[first].tolist(), found.view(np.int64).tolist())
@@ -102,8 +110,8 @@ def _windows(
     for batch in batches:
         rows: list[list] = [[], [], [], [], []]
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words, values, slot, opener = template(text.as_py())
-            for at, run in _runs(values, lengths or [], wanted):
+            words, values, slot, opener, opens = template(text.as_py())
+            for at, run in _runs(values, opens, lengths or [], wanted):
                 for column, value in zip(rows, (doc, at, run, run, None)):
                     column.append(value)
             plain = chain(words, WINDOW)
@@ -147,9 +155,9 @@ def find_benchmark_items(
     that the document has, consistency the share of the item's repeated slot
     values that the document repeats as well, 1 where none is repeated.
 
-    Items without such a window, as those under five words, are found word for
-    word, numbers included, with a coverage of 1.  So an item of one word is in
-    every document with that word.
+    Items without such a window are found word for word, numbers included, with a
+    coverage of 1.  Those under five words are found only where they fill whole
+    sentences or lines, so "Yes" is not in every document with that word.
 
     Null and empty texts hold nothing.  Rows without an id are left out.  Rows
     that share an id count as one document or item.
