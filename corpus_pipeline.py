@@ -36,28 +36,33 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return toxicity.score_texts(with_text(docs), model, keep=["row"]).where("predicted = 0").select("row.*")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Every row beside its text and a key: the id, or without one a hash of the text above all usual ids."""
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    key = F.coalesce(F.col("doc_id").cast("long"), unnamed)
+    return docs.select(key.alias("__key"), "text", F.struct(*docs.columns).alias("row"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each document.
 
-    A document without an id goes by a hash of its text, above all usual ids, so
-    that those with an id are kept first.
+    Documents with an id are kept before those without.
     """
-    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("__key"), F.struct(*docs.columns).alias("row"))
-    texts = named.select("__key", "row.text")
-    dropped = near_duplicates(texts, id_col="__key").where(~F.col("kept")).select("__key")
+    named = with_key(docs)
+    dropped = near_duplicates(named, id_col="__key").where(~F.col("kept")).select("__key")
     left = named.join(dropped, "__key", "left_anti")
     # Only rows of repeated documents are shuffled whole.
     repeated = named.groupBy("__key").count().where("count > 1").select("__key")
     once = left.join(repeated, "__key", "left_anti")
     again = left.join(repeated, "__key", "left_semi").groupBy("__key").agg(F.first("row").alias("row"))
-    return once.union(again).select("row.*")
+    return once.select("__key", "row").union(again).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    named = with_key(docs)
+    leaks = find_benchmark_items(named, read_table(spark, tables_dir, "benchmark"), id_col="__key").select("__key").distinct()
+    return named.join(leaks, "__key", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
