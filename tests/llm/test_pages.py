@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import fnmatch
 import hashlib
+import re
+
+from pyspark.sql import functions as F
 
 from trendlake.llm import warc
 from trendlake.llm.html_text import extract_text, render
@@ -45,7 +48,15 @@ def test_archive_gives_back_every_record(spark, scratch):
         again = r.record_id in (3, None)
         assert (r.record_type, r.refers_to) == (("revisit", 1) if again else ("response", None))
         assert bytes(r.header).endswith(b"\r\n\r\n") and bytes(r.header).count(b"%0D%0AX:%201\r\n") == (r.record_id == 3)
+        fields = dict(line.split(": ", 1) for line in bytes(r.header).decode().split("\r\n")[1:-2])
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert ("WARC-Profile" in fields) == again
     assert spark.read.parquet(f"{scratch}/a/payloads").count() == 4
+    dated = pages(spark, [(1, "u", "x"), (2, "u", "y")]).withColumn("seen", F.when(F.col("page_id") == 1, F.timestamp_seconds(F.lit(86400))))
+    warc.write_archive(dated, f"{scratch}/c", date_col="seen")
+    headers = {r.record_id: bytes(r.header) for r in warc.read_archive(spark, f"{scratch}/c").collect()}
+    assert b"WARC-Date: 1970-01-02T00:00:00Z\r\n" in headers[1] and b"WARC-Date: 20" in headers[2]
     warc.write_archive(pages(spark, []), f"{scratch}/b")
     assert warc.read_archive(spark, f"{scratch}/b").count() == 0
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 MIN_REVISIT_BYTES = 100
 
+#: Says that a revisit's payload is the one it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 _LINE = "\r\n"
 
 
@@ -25,7 +28,12 @@ def _record_uri(record_id: Column) -> Column:
 
 
 def write_archive(
-    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html"
+    pages: DataFrame,
+    path: str,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    payload_col: str = "html",
+    date_col: str | None = None,
 ) -> None:
     """Write one record per page into a new archive at path.
 
@@ -36,9 +44,14 @@ def write_archive(
     records.  A page without an id revisits one that has one, if any, and else
     is a response.  A null url leaves out the target line; control characters
     and spaces in a url are percent-encoded, so that a header stays one line.
+
+    Records are dated by the timestamps in date_col, or where there are none by the
+    time of archiving.  A page without an id is named by its payload's digest.
     """
+    fetched = F.coalesce(F.col(date_col), F.current_timestamp()) if date_col else F.current_timestamp()
+    date = F.date_format(F.to_utc_timestamp(fetched, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     payload = F.encode(F.coalesce(F.col(payload_col), F.lit("")), "UTF-8")
-    work = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).select(
+    work = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), date.alias("date"), payload.alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("bytes")
     )
     first = work.groupBy("digest").agg(F.min("id").alias("first"))
@@ -50,14 +63,16 @@ def write_archive(
     header = F.concat(
         F.lit(f"WARC/1.1{_LINE}"),
         _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        _field("WARC-Record-ID", _record_uri(F.col("id"))),
+        _field("WARC-Record-ID", F.coalesce(_record_uri(F.col("id")), F.concat(F.lit("<urn:sha256:"), F.col("digest"), F.lit(">")))),
+        _field("WARC-Date", F.col("date")),
         _field("WARC-Target-URI", safe_url),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
+        _field("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
         _field("WARC-Refers-To", F.when(revisit, _record_uri(F.col("first")))),
         _field("Content-Length", F.col("bytes").cast("string")),
         F.lit(_LINE),
     )
-    work.select("id", "url", "digest", "bytes").join(first, "digest").select(
+    work.select("id", "url", "date", "digest", "bytes").join(first, "digest").select(
         F.encode(header, "UTF-8").alias("header"), "digest"
     ).write.parquet(f"{path}/headers")
 
