@@ -192,6 +192,16 @@ def test_short_items_are_no_common_phrases(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 1)}
 
 
+def test_few_and_many_texts_are_fitted_alike():
+    rng = np.random.default_rng(1)
+    for texts, features in ((30, 31), (31, 30), (2500, 20)):
+        inputs, targets = rng.random((texts, features)), rng.choice([-1.0, 1.0], (texts, 3))
+        balance = rng.random((texts, 1)) + 0.5
+        rows = np.vstack([inputs * balance, np.sqrt(0.1) * np.eye(features)])
+        want = np.linalg.lstsq(rows, np.vstack([targets * balance, np.zeros((features, 3))]), rcond=None)[0]
+        assert np.allclose(language.fit_ridge(inputs, targets, balance), want)
+
+
 def brute_components(texts, length, percent=80):
     sets = []
     for text in texts:

@@ -25,6 +25,7 @@ AMBIGUOUS = 0.4
 BUCKETS = 1 << 12
 
 _CHUNK = 1 << 20
+_ROWS = 1 << 10
 _PRIMES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 
@@ -90,6 +91,27 @@ def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary())], names=["lang", "features"])
 
 
+def fit_ridge(inputs: np.ndarray, targets: np.ndarray, balance: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+    """Weights of a ridge regression whose rows count by the square of `balance`.
+
+    The same weights follow from a system as large as the texts or as the features.
+    The smaller one is solved, so memory doesn't grow with the square of the texts.
+    """
+    if len(inputs) <= inputs.shape[1]:
+        system = (inputs @ inputs.T).astype(np.float64)
+        system *= balance
+        system *= balance.T
+        system[np.diag_indices(len(system))] += penalty
+        return inputs.T @ (balance * np.linalg.solve(system, targets * balance))
+    system, right = np.zeros((inputs.shape[1],) * 2), np.zeros((inputs.shape[1], targets.shape[1]))
+    for at in range(0, len(inputs), _ROWS):
+        part = inputs[at : at + _ROWS] * balance[at : at + _ROWS]
+        system += part.T @ part
+        right += part.T @ (targets[at : at + _ROWS] * balance[at : at + _ROWS])
+    system[np.diag_indices(len(system))] += penalty
+    return np.linalg.solve(system, right)
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 600) -> LanguageModel:
     """Fit a model on up to about `per_language` different texts of each language.
 
@@ -120,13 +142,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     targets = codes[known]
     # Every language weighs the same, however many texts it has.
     balance = np.sqrt(len(known) / len(languages) / np.bincount(known, minlength=len(languages))[known])[:, None]
-    # With fewer texts than features, the dual form is the smaller system.
-    kernel = (inputs @ inputs.T).astype(np.float64)
-    kernel *= balance
-    kernel *= balance.T
-    kernel[np.diag_indices(len(known))] += 0.1
-    weights = inputs.T @ (balance * np.linalg.solve(kernel, targets * balance))
-    del kernel
+    weights = fit_ridge(inputs, targets, balance)
     right = ((inputs @ weights > 0) == (targets > 0)).mean(axis=0) if codes.shape[1] else np.zeros(0)
     trust = np.maximum(right - 0.5, 0.01)
     return LanguageModel(languages, codes, weights, trust / trust.sum() if len(trust) else trust)
