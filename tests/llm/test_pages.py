@@ -98,3 +98,21 @@ def test_rules_for_print_and_small_screens_hide_nothing():
     @media print, (400px <= width < 700px) {.e{display:none}} .f{color:red;display:none}</style><style media=print>.g{display:none}</style>
     """ + "".join(f"<p class={c}>{c}" for c in "abcdefg")
     assert render(page).split() == ["a", "b", "e", "g"]
+
+
+def test_later_and_inline_style_rules_win():
+    page = """<style>.a{display:none} .b{display:none !important} #c{display:none} .c{display:block} p{visibility:hidden}
+    .a{display:block} .a,.b,.c,.d,.f{visibility:visible} .e{display:none}</style>
+    <p class=a>a<p class=b style="display:block">b<p class=c id=c>c<p class=d hidden>d<p class=e style="display:block;visibility:visible">e
+    <p>gone <span class=f>f</span> gone<p class=a style="visibility: hidden">g"""
+    assert render(page).split() == ["a", "e", "f"]
+
+
+def test_only_form_values_that_show_are_text():
+    kinds = ["checkbox", "radio", "password", "hidden", "file", "range", "text", "SUBMIT"]
+    assert render("<input value=plain>" + "".join(f"<p><input type={k} value={k}>" for k in kinds)).split() == ["plain", "text", "SUBMIT"]
+
+
+def test_cells_over_columns_and_rows_keep_the_others_aligned():
+    page = """<table><tr><th colspan=2>A long heading<th>Total<tr><td rowspan=2>x<td>one<td>1<tr><td>two<td>2<tr><td colspan=0>y<td colspan=a>z</table>"""
+    assert render(page) == "A long heading  Total\nx  one          1\n   two          2\ny  z"

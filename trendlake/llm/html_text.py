@@ -7,6 +7,7 @@ aligned in columns, and what a browser would hide is left out.
 
 from __future__ import annotations
 
+import bisect
 import html
 import operator
 import re
@@ -51,7 +52,11 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+DECLARATION = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?\s*", re.IGNORECASE)
+#: Form fields whose value a browser shows as text.
+SHOWN_FIELDS = frozenset(
+    "text search email url tel number date month week time datetime-local submit reset button".split()
+)
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 STYLE_PIECE = re.compile(r"([^{};]*)([{};]|\Z)")
 SIMPLE_SELECTOR = re.compile(r"([.#]?)([\w-]+)")
@@ -200,30 +205,53 @@ def _screen_rules(css: str) -> Iterator[tuple[str, str]]:
             open_blocks.pop()
 
 
-def _hiding_selectors(root: Node) -> set[tuple[str, str]]:
-    """Classes (.), ids (#) and tags that the page's own style rules hide."""
-    found, todo = set(), [root]
+#: The deciding values of display and visibility, by selector: (kind, name) -> property -> (rank, value).
+Rules = dict[tuple[str, str], dict[str, tuple[tuple, str]]]
+
+
+def _style_rules(root: Node) -> Rules:
+    """What the page's own rules say of classes (.), ids (#) and tags.
+
+    As in a browser, important declarations outrank others, ids outrank classes
+    and those tags, and of equal rules the later wins.
+    """
+    rules: Rules = {}
+    order, todo = 0, [root]
     while todo:
         node = todo.pop()
         if node.tag == "style" and on_screen(node.attributes.get("media", "")):
-            for selectors, declaration in _screen_rules("".join(c for c in node.children if isinstance(c, str))):
-                if STYLED_AWAY.search(declaration):
-                    found |= {m.groups() for s in selectors.split(",") if (m := SIMPLE_SELECTOR.fullmatch(s.strip()))}
-        todo += [c for c in node.children if isinstance(c, Node)]
-    return found
-
-
-def _hidden(node: Node, selectors: set[tuple[str, str]]) -> bool:
+            for selectors, text in _screen_rules("".join(c for c in node.children if isinstance(c, str))):
+                if not (told := DECLARATION.fullmatch(text)):
+                    continue
+                order += 1
+                for selector in selectors.split(","):
+                    if match := SIMPLE_SELECTOR.fullmatch(selector.strip()):
+                        rank = (bool(told[3]), ("", ".", "#").index(match[1]), order)
+                        values = rules.setdefault(match.groups(), {})
+                        values[told[1].lower()] = max(values.get(told[1].lower(), ((), "")), (rank, told[2].lower()))
+        todo += [c for c in reversed(node.children) if isinstance(c, Node)]
+    return rules
+
+
+def _look(node: Node, rules: Rules) -> tuple[str | None, str | None]:
+    """The display and visibility that are set for an element itself."""
     if node.tag in HIDDEN:
-        return True
-    look = node.attributes
-    if selectors and (
-        ("", node.tag) in selectors
-        or ("#", look.get("id", "")) in selectors
-        or any((".", name) in selectors for name in look.get("class", "").split())
-    ):
-        return True
-    return bool(look) and ("hidden" in look or bool(STYLED_AWAY.search(look.get("style", ""))))
+        return "none", None
+    told = []
+    if rules:
+        names = [("", node.tag), ("#", node.attributes.get("id", ""))]
+        names += [(".", name) for name in node.attributes.get("class", "").split()]
+        told = [rules[name] for name in names if name in rules]
+    if node.attributes.get("style"):
+        for k, text in enumerate(node.attributes["style"].split(";")):
+            if found := DECLARATION.fullmatch(text):
+                told.append({found[1].lower(): ((bool(found[3]), 3, k), found[2].lower())})
+    if "hidden" in node.attributes:
+        told.append({"display": ((False, -1, 0), "none")})
+    if not told:
+        return None, None
+    display, visibility = (max((v[p] for v in told if p in v), default=((), None))[1] for p in ("display", "visibility"))
+    return display, visibility
 
 
 class Writer:
@@ -258,20 +286,65 @@ class Writer:
         return "".join(self.parts)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Lines of cells, each column as wide as its widest cell of one line."""
-    widths: list[int] = []
+@dataclass
+class Cell:
+    text: str
+    across: int = 1
+    down: int = 1
+
+
+def _span(text: str | None, most: int) -> int:
+    return min(int(text), most) or 1 if text and re.fullmatch(r"[0-9]{1,9}", text) else 1
+
+
+def _table(rows: list[list[Cell]]) -> str:
+    """Lines of cells, each column as wide as its widest cell of one line.
+
+    Cells over several columns or rows keep their places, so that the others stay aligned.
+    """
+    placed: list[list[tuple[int, int, str]]] = []
+    covered: dict[int, int] = {}
     for row in rows:
-        if not any("\n" in cell for cell in row):
-            widths += [0] * (len(row) - len(widths))
-            for k, cell in enumerate(row[:-1]):
-                widths[k] = max(widths[k], len(cell))
+        line, at = [], 0
+        below = {column: left - 1 for column, left in covered.items() if left > 1}
+        for cell in row:
+            while at in covered:
+                at += 1
+            line.append((at, at + cell.across, cell.text))
+            if cell.down > 1:
+                below |= dict.fromkeys(range(at, at + cell.across), cell.down - 1)
+            at += cell.across
+        covered = below
+        if any(text for _, _, text in line):
+            placed.append(line)
+    columns = sorted({start for line in placed for start, _, _ in line})
+    number = {start: k for k, start in enumerate(columns)}
+    widths = [0] * len(columns)
+    sized = [
+        (bisect.bisect_left(columns, end) - number[start], number[start], len(text))
+        for line in placed
+        if not any("\n" in text for _, _, text in line)
+        for start, end, text in line[:-1]
+    ]
+    # Cells over several columns widen the last of them where the others leave too little room.
+    for count, k, length in sorted(sized):
+        taken = sum(widths[k : k + count - 1]) + 2 * (count - 1)
+        widths[k + count - 1] = max(widths[k + count - 1], length - taken)
+    offsets = [0]
+    for width in widths:
+        offsets.append(offsets[-1] + width + 2)
     lines = []
-    for row in rows:
-        if any("\n" in cell for cell in row):
-            lines.append("\n".join(cell for cell in row if cell))
-        else:
-            lines.append("  ".join(cell.ljust(widths[k]) for k, cell in enumerate(row)).rstrip())
+    for line in placed:
+        if any("\n" in text for _, _, text in line):
+            lines.append("\n".join(text for _, _, text in line if text))
+            continue
+        parts, length = [], 0
+        for start, _, text in line:
+            if text:
+                gap = max(offsets[number[start]] - length, 2 if parts else 0)
+                parts += [" " * gap, text]
+                length += gap + len(text)
+        lines.append("".join(parts))
     return "\n".join(lines)
 
 
@@ -280,29 +353,34 @@ def render(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
-    selectors = _hiding_selectors(root)
+    rules = _style_rules(root)
     out = Writer()
     writers = [out]
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[Cell]]] = []
+    visible = [True]
     lists: list[int | None] = []
     pre = 0
     todo: list[tuple[Node | str, bool]] = [(root, True)]
     while todo:
         node, entering = todo.pop()
         if isinstance(node, str):
-            writers[-1].text(node, exact=pre > 0)
+            if visible[-1]:
+                writers[-1].text(node, exact=pre > 0)
             continue
         tag = node.tag
         apart = 2 if tag in SPACED else 1 if tag in LINED else 0
         if entering:
-            if _hidden(node, selectors):
+            display, visibility = _look(node, rules)
+            if display == "none":
                 continue
+            seen = visible[-1] if visibility in (None, "inherit") else visibility not in ("hidden", "collapse")
             if tag == "br":
                 writers[-1].line(writers[-1].breaks + 1 if writers[-1].breaks else 1)
                 continue
             if tag in ("img", "input"):
-                shown = node.attributes.get("alt" if tag == "img" else "value", "")
-                if shown and node.attributes.get("type", "").lower() != "hidden":
+                kind = "image" if tag == "img" else node.attributes.get("type", "text").lower()
+                shown = node.attributes.get("alt" if kind == "image" else "value", "")
+                if seen and shown and (kind == "image" or kind in SHOWN_FIELDS):
                     writers[-1].text(shown)
                 continue
             # A list inside an item follows it without a blank line.
@@ -319,7 +397,8 @@ def render(page: str | None) -> str:
                 mark = "- " if count is None else f"{count}. "
                 if count is not None:
                     lists[-1] = count + 1
-                writers[-1].text("  " * (len(lists) - 1) + mark, exact=True)
+                if seen:
+                    writers[-1].text("  " * (len(lists) - 1) + mark, exact=True)
             elif tag == "pre":
                 pre += 1
             elif tag == "table":
@@ -328,24 +407,28 @@ def render(page: str | None) -> str:
                 tables[-1].append([])
             elif tag in ("td", "th", "caption") and tables:
                 writers.append(Writer())
+            visible.append(seen)
             todo.append((node, False))
             todo += [(child, True) for child in reversed(node.children)]
             continue
+        visible.pop()
         if tag in ("ul", "ol"):
             lists.pop()
             apart = 1 if lists else apart
         elif tag == "pre":
             pre -= 1
         elif tag == "caption" and tables:
-            tables[-1].append([writers.pop().result()])
+            tables[-1].append([Cell(writers.pop().result())])
             continue
         elif tag in ("td", "th") and tables:
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(writers.pop().result())
+            look = node.attributes
+            spans = _span(look.get("colspan"), 1000), _span(look.get("rowspan"), 65534)
+            tables[-1][-1].append(Cell(writers.pop().result(), *spans))
             continue
         elif tag == "table":
-            text = _table([row for row in tables.pop() if any(row)])
+            text = _table(tables.pop())
             if text:
                 writers[-1].line(apart)
                 writers[-1].text(text, exact=True)
