@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from trendlake.llm import language, toxicity
+from trendlake.llm import language, toxicity, words
 from trendlake.llm.decontamination import find_benchmark_items
 from trendlake.llm.licenses import NOTICES, scan_licenses
 from trendlake.llm.near_duplicates import near_duplicates
@@ -192,6 +192,31 @@ def test_short_items_are_no_common_phrases(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 1)}
 
 
+def test_benchmark_items_are_found_with_other_marks_and_without_spaces(spark):
+    items = ["What's the colour of the sky at \"noon\" in summer?", "小明有5个苹果,小红又给了他3个,他现在有几个苹果?", "对"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [
+        "He asked: “What’s the colour of the sky at ‘noon’ in summer…”",
+        "今天老师问小明有7个苹果，小红又给了他4个，他现在有几个苹果？大家都答对了。",
+        "是吗？对。好。",
+        "今天天气很好，小明和小红去公园玩。",
+    ]
+    found = find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_words_are_the_same_wherever_a_text_is_cut(monkeypatch):
+    text = "Été — «naïve» 10×2 … 漢字かな交じり文。Ok！ไทย 😀a\u20ac \U00020000\U00020001 z" * 3
+    whole = words.plain_tokens(text)
+    count = len("Été naïve 10 2 漢 字 か な 交 じ り 文 Ok ไ ท ย a \U00020000 \U00020001 z".split())
+    assert len(whole) == 3 * count - 2  # the last word of a copy and the first of the next are one
+    for size in (1, 5, 16):
+        monkeypatch.setattr(words, "CHUNK_BYTES", size)
+        cut = words.plain_tokens(text)
+        for name in ("hashes", "number", "capital", "opens"):
+            assert getattr(cut, name).tolist() == getattr(whole, name).tolist()
+
+
 def test_few_and_many_texts_are_fitted_alike():
     rng = np.random.default_rng(1)
     for texts, features in ((30, 31), (31, 30), (2500, 20)):

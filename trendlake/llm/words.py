@@ -6,7 +6,9 @@ document needs no more memory than an ordinary one.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -24,6 +26,14 @@ _ALNUM[ord("a") : ord("z") + 1] = True
 _ALNUM[ord("A") : ord("Z") + 1] = True
 _ALNUM[0x80:] = True
 
+_ENDS_SENTENCE = np.zeros(256, dtype=bool)
+_ENDS_SENTENCE[[0x2E, 0x21, 0x3F, 0x0A]] = True
+#: Full stops, question and exclamation marks beyond ASCII.
+_FULL_STOPS = "\u2026\u203c\u2047\u2048\u2049\u0589\u061f\u06d4\u0964\u0965\u3002\uff01\uff0e\uff1f\uff61"
+#: Thai, Lao, Burmese, Khmer, Kana and Chinese characters: written without spaces, so each is a word.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x20000))
+_MARK, _LETTER, _WORD, _STOP = range(4)
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -48,11 +58,48 @@ def _hash_runs(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.n
     return mix(np.add.reduceat(codes, starts))
 
 
-def _starts(inside: np.ndarray) -> np.ndarray:
+def _starts(inside: np.ndarray, begins: np.ndarray | None = None) -> np.ndarray:
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
-    return np.flatnonzero(inside & ~before)
+    return np.flatnonzero(inside & (~before if begins is None else ~before | begins))
+
+
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """What each character is: a mark between words, a letter, a word of its own or a full stop.
+
+    The last entry stands for the rare ideographs beyond it.
+    """
+    kinds = np.array([_LETTER if unicodedata.category(chr(c))[0] in "LMN" else _MARK for c in range(0x20001)], dtype=np.uint8)
+    for first, last in _UNSPACED:
+        block = kinds[first : last + 1]
+        block[block == _LETTER] = _WORD
+    kinds[[ord(c) for c in _FULL_STOPS]] = _STOP
+    return kinds
+
+
+def _layout(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes of a UTF-8 text belong to words, begin a word whatever stands before them, and end a sentence."""
+    inside, begins, ends = _ALNUM[data], np.zeros(len(data) + 1, dtype=bool), _ENDS_SENTENCE[data]
+    for a in range(0, len(data), CHUNK_BYTES):
+        leads = a + np.flatnonzero(data[a : a + CHUNK_BYTES] >= 0xC2)
+        if not len(leads):
+            continue
+        first = data[leads].astype(np.int64)
+        length = 2 + (first >= 0xE0) + (first >= 0xF0)
+        code = first & (0x7F >> length)
+        for k in range(1, 4):
+            more = length > k
+            code[more] = code[more] << 6 | data[leads[more] + k] & 0x3F
+        kind = _character_kinds()[np.minimum(code, 0x20000)]
+        outside = (kind == _MARK) | (kind == _STOP)
+        for k in range(4):
+            inside[leads[outside & (length > k)] + k] = False
+        begins[leads[kind == _WORD]] = True
+        begins[(leads + length)[kind == _WORD]] = True
+        ends[leads[kind == _STOP]] = True
+    return inside, begins[:-1], ends
 
 
 def _chunks(data: np.ndarray, inside: np.ndarray):
@@ -108,16 +155,18 @@ def _lower_latin(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def plain_tokens(text: str | None) -> Tokens:
-    """Words between anything that is neither letter nor digit, case folded."""
+    """Words between anything that is neither letter nor digit, case folded.
+
+    In scripts without spaces between words, every character is a word.
+    """
     parts = []
     if text:
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-        inside = _ALNUM[data]
+        inside, begins, ends = _layout(data)
         opens_next = True
-        for a, b in _chunks(data, inside):
-            piece, within = data[a:b], inside[a:b]
-            starts = _starts(within)
-            ends_sentence = (piece == 0x2E) | (piece == 0x21) | (piece == 0x3F) | (piece == 0x0A)
+        for a, b in _chunks(data, inside & ~begins):
+            piece, within, ends_sentence = data[a:b], inside[a:b], ends[a:b]
+            starts = _starts(within, begins[a:b])
             if not len(starts):
                 opens_next |= bool(ends_sentence.any())
                 continue
