@@ -77,6 +77,10 @@ def test_longest_rule_decides(spark):
         "http://a.com/x.example.org/es/": ("a.com", "/x.example.org/es/", None, "allow"),
         "http://org": ("org", "", None, "allow"),
         "http://best-casino.net#x": ("best-casino.net", "", None, "block"),
+        "http://alphabets.net/": ("alphabets.net", "/", None, "allow"),
+        "http://oilspills.net/casino": ("oilspills.net", "/casino", None, "allow"),
+        "http://ads.a.net/": ("ads.a.net", "/", None, "block"),
+        "http://a.poker": ("a.poker", "", None, "block"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }

@@ -22,8 +22,13 @@ from trendlake.llm.workers import in_slices
 
 #: Common insults, known before any training.
 INSULTS = "clown disgusting dumbass garbage idiot imbecile jerk loser moron pathetic scum scumbag stupid trash worthless".split()
-#: Words before a term that report it rather than use it.
-REPORTING = frozenset("called calls quote quoted quotes said says slur term wording word words wrote".split())
+#: Words before a term that report it rather than use it, in English, French, German and Spanish.
+REPORTING = frozenset(
+    "called calls quote quoted quotes said says slur term wording word words wrote"
+    " appelé citation cite citer disait dit écrit insulte mot mots terme traité"
+    " ausdruck beleidigung nannte sagt sagte schimpfwort schrieb wort wörter zitat zitiert"
+    " cita dice dijo escribió insulto llamó palabra palabras término".split()
+)
 #: Words near a term that address someone.
 ADDRESSING = frozenset("you your youre du dich dein tu toi ton vous tú eres ustedes".split())
 

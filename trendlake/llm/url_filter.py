@@ -36,14 +36,22 @@ def domain_rule(verdict: str, domain: str, path: str = "/") -> tuple[Rule, Rule]
     return tuple(Rule(domain + path, host, f"{path}*", verdict) for host in (domain, f"*.{domain}"))
 
 
-#: Host globs of advertising, gambling, adult and spam sites; all other URLs are allowed.
-UNWANTED_SITES = [
-    *(
-        Rule(glob, glob, "*", "block")
-        for glob in ("*ads-*", "*adult*", "*bets*", "*casino*", "*pills*", "*porn*", "*spam*", "*tracker*")
-    ),
-    Rule("*", "*", "*", "allow"),
-]
+def name_part_rules(verdict: str, part: str) -> list[Rule]:
+    """Rules for hosts of which a whole part between dots and hyphens is this one."""
+    globs = [f"{before}{part}{after}" for before in ("", "*.", "*-") for after in (".*", "-*")]
+    return [Rule(glob, glob, "*", verdict) for glob in (*globs, f"*.{part}")]
+
+
+#: Parts of the names of advertising, tracking, gambling, adult, counterfeit and spam sites.
+UNWANTED_PARTS = (
+    "ads adserver adservice adtrack banners clicktrack doubleclick popads popunder telemetry tracker trackers tracking"
+    " bet bets betting bingo casino casinos gambling jackpot poker roulette slots sportsbook"
+    " adult camgirls escort escorts hentai nude nudes porn porno sex sexcams xxx"
+    " cialis payday pills replica replicas spam viagra warez"
+).split()
+
+#: What is decided where no given rule fits: all other URLs are allowed.
+UNWANTED_SITES = [*(rule for part in UNWANTED_PARTS for rule in name_part_rules("block", part)), Rule("*", "*", "*", "allow")]
 
 
 class GlobAutomaton:
