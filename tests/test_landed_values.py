@@ -11,6 +11,7 @@ import pytest
 import brute
 from trendlake.operators import catalog
 from trendlake.plans import landed_jobs, log_reports, result_jobs
+from trendlake.schemas import REGION_CODES
 
 SCALES = ["sf0.01", "odd"]
 
@@ -99,3 +100,51 @@ def test_published_texts(spark, data_root, scale):
     assert len({r.offset for r in got}) == len(got)
     lines = {r["line_id"]: r["line"].encode() for r in pq.read_table(f"{d}/export_lines.parquet").to_pylist()}
     assert {r.line_id: bytes(r.value) for r in result_jobs.file_lines_publish(spark, d).collect()} == lines
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_category_dimension_and_titled_counts(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    want = {}
+    for r in responses(d, "category_pages"):
+        region = r["region_code"].strip(" ").upper()
+        for item in (items(r) or []) if region in REGION_CODES else []:
+            key, at = (region, item["id"]), (r["fetched_at"], r["fetch_id"])
+            if key not in want or want[key][0] <= at:  # a later item of one response replaces an earlier one
+                want[key] = (at, item["snippet"]["title"], item["snippet"].get("assignable"))
+    got = {(r.region_code, r.category_id): (r.title, r.assignable) for r in landed_jobs.category_dim_upsert(spark, d).collect()}
+    assert got == {k: v[1:] for k, v in want.items()}
+    counts = {r.categoryId: r["count"] for r in result_jobs.trending_report(spark, d).collect()}
+    titled = landed_jobs.category_counts_titled(spark, d).collect()
+    assert len(titled) == len(counts)
+    assert {r.categoryId: (r.title, r["count"]) for r in titled} == {c: (got.get(("FR", c), (None,))[0], n) for c, n in counts.items()}
+
+    ordered = sorted(counts, key=lambda c: (-counts[c], c is None, c or ""))
+    pages = {(r.page_no, r.row_no): (r.categoryId, r["count"]) for r in result_jobs.result_page(spark, d).collect()}
+    assert pages == {divmod(k, 10): (c, counts[c]) for k, c in enumerate(ordered)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_title_change_effect(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    fetches = collections.defaultdict(dict)
+    for r in responses(d, "detail_pages"):
+        for item in items(r) or []:
+            if item.get("kind") == "vid#video":
+                views = (item.get("statistics") or {}).get("viewCount")
+                seen = ((item.get("snippet") or {}).get("title"), int(views) if views is not None and str(views).isdigit() else None)
+                fetches[item["id"]].setdefault((r["fetched_at"], r["fetch_id"]), seen)
+
+    def speed(a, b):
+        hours = (b[0][0] - a[0][0]).total_seconds() / 3600
+        return None if not hours or None in (a[1][1], b[1][1]) else pytest.approx((b[1][1] - a[1][1]) / hours)
+
+    want = {}
+    for vid, seen in fetches.items():
+        seen = sorted(seen.items(), key=lambda f: f[0])
+        starts = [f for k, f in enumerate(seen) if not k or f[1][0] != seen[k - 1][1][0]]
+        speeds = [speed(a, b) for a, b in zip(starts, [*starts[1:], seen[-1]])]
+        for k in range(1, len(starts)):
+            want[vid, starts[k][0][1]] = (starts[k - 1][1][0], starts[k][1][0], speeds[k - 1], speeds[k])
+    got = {(r.video_id, r.fetch_id): tuple(r)[3:] for r in log_reports.title_change_effect(spark, d).collect()}
+    assert want and got == want

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 import brute
 from helpers import T0, log_rows, video
 from trendlake.operators import catalog, csv_records, reports
-from trendlake.plans import landed_jobs, log_jobs
-from trendlake.schemas import DETAIL_PAGE_ROW
+from trendlake.plans import landed_jobs, log_jobs, refresh
+from trendlake.schemas import DETAIL_PAGE_ROW, LOG_SCHEMA
 from trendlake.sinks.log import LOG_WRITE_COLUMNS
+from trendlake.sources.log import MESSAGE_KEY
 from trendlake.tables import read_table
 
 
@@ -92,3 +93,52 @@ def test_late_fetch_splits_a_version(spark, scratch):
     rows = landed_jobs.read_snapshot_history(spark, scratch + "/history").orderBy("valid_from")
     got = rows.selectExpr("title", "minute(valid_from)", "minute(valid_to)", "is_current").collect()
     assert [tuple(r) for r in got] == [("x", 0, 10, False), ("y", 10, 20, False), ("x", 20, None, True)]
+
+
+def test_archived_messages_leave_the_log_once(spark, odd, scratch):
+    log, root = read_table(spark, odd, "video_log").select(*LOG_SCHEMA.names), scratch + "/archive"
+    moved = log_jobs.archive_messages(log, root, days=2).collect()
+    archive, kept = log_jobs.read_archive(spark, root), log_jobs.read_kept_log(spark, root)
+    assert moved and sum(r.messages for r in moved) == archive.count() and not kept.isEmpty()
+    assert same_rows(archive.drop("day").unionByName(kept).distinct(), log.distinct())
+    assert archive.join(kept, MESSAGE_KEY, "left_semi").isEmpty() and archive.select(*MESSAGE_KEY).distinct().count() == archive.count()
+    assert counts(archive.drop("day").unionByName(kept)) == counts(log)
+    before = archive.count()
+    # Archived messages that land again leave the log but are not archived twice.
+    again = log_jobs.archive_messages(kept.unionByName(log), root, days=2)
+    assert again.isEmpty() and log_jobs.read_archive(spark, root).count() == before
+    assert same_rows(log_jobs.read_kept_log(spark, root).distinct(), kept.distinct())
+
+
+def test_a_broken_archive_run_changes_nothing(spark, scratch):
+    log, root = log_rows(spark, [video("a"), "junk", None, video("b")]), scratch + "/archive"
+    log = log.withColumn("timestamp", F.col("timestamp") + F.make_dt_interval(F.col("offset").cast("int")))
+    log_jobs.archive_messages(log, root, days=2)
+    path = log_jobs.sink.version_path(root, 2)
+    log_jobs.read_archive(spark, root).write.parquet(f"{path}/{log_jobs.ARCHIVE_PARTS[0]}")  # the run ended here
+    assert log_jobs.read_archive(spark, root).count() == 2 and log_jobs.read_kept_log(spark, root).count() == 2
+    assert [r.messages for r in log_jobs.archive_messages(log_jobs.read_kept_log(spark, root), root, days=1).collect()] == [1]
+    assert log_jobs.read_archive(spark, root).count() == 3 and log_jobs.read_kept_log(spark, root).count() == 1
+
+
+def test_refresh_publishes_each_chart_item_once(spark, odd, scratch):
+    log, pages, root = read_table(spark, odd, "video_log"), read_table(spark, odd, "chart_pages"), scratch + "/refresh"
+    regions = ["AU", "IN", "CA", "BR"]
+    polls = [r.poll_id for r in landed_jobs.chart_ingest(spark, odd, regions).collect()]
+    items = len(polls)
+    before = counts(log)
+
+    def run(pages):
+        refresh.refresh_report(log, pages, root, regions)
+        rows = refresh.read_report(spark, root).collect()
+        assert len({r.categoryId for r in rows}) == len(rows)
+        return collections.Counter({r.categoryId: r["count"] for r in rows}), sum(r.added for r in rows)
+
+    _, first = run(pages.where(F.col("poll_id") != max(polls)))
+    # A run that broke off after writing its messages is repeated whole.
+    refresh.published_charts(spark, root).write.parquet(refresh.sink.version_path(root, 2) + "/log")
+    total, second = run(pages)
+    assert 0 < first < items and first + second == items and sum(total.values()) == sum(before.values()) + items
+    assert run(pages) == (total, 0)
+    published = refresh.published_charts(spark, root)
+    assert published.select("offset").distinct().count() == items == published.select("poll_id", "chart_pos").distinct().count()

@@ -5,13 +5,18 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import itertools
+import random
 import re
 import unicodedata
 
 import pytest
 
 import brute
+from helpers import chart_headers, log_rows, video
+from trendlake.operators import titles
 from trendlake.plans import log_reports
+from trendlake.schemas import DEFAULT_TOPIC
+from trendlake.tables import read_table
 
 UTC = dt.timezone.utc
 HOUR = dt.timedelta(hours=1)
@@ -231,6 +236,53 @@ def region_chart_similarity(log):
     return rows
 
 
+def top_channels(log):
+    rows = []
+    for region, es in log.group(lambda e: e["region"]).items():
+        channels = collections.defaultdict(list)
+        for e in es:
+            if (channel := text(e["rec"], "snippet.channelId")) is not None:
+                channels[channel].append(e)
+        for rank, (channel, seen) in enumerate(sorted(channels.items(), key=lambda c: (-len(c[1]), c[0]))[:10], 1):
+            newest = max(seen, key=lambda e: (*e["when"], e["offset"]))["when"]
+            titles = {text(e["rec"], "snippet.channelTitle") for e in seen if e["when"] == newest}
+            rows.append((region, rank, channel, titles, len(seen), len({e["video_id"] for e in seen})))
+    return rows
+
+
+def trending_terms(log, least_videos=3, times_usual=3, days_before=7):
+    words, rows = collections.defaultdict(lambda: collections.defaultdict(lambda: collections.defaultdict(set))), []
+    for e in log.entries:
+        title = unicodedata.normalize("NFKC", text(e["rec"], "snippet.title") or "").lower()
+        kept = "".join(c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in title)
+        of_day = words[e["region"]][e["day"]]
+        for word in kept.split(" "):
+            if word:
+                of_day[word].add(e["video_id"])
+    for region, days in words.items():
+        for k, day in enumerate(sorted(days)):
+            earlier = sorted(days)[max(0, k - days_before) : k]
+            for word, videos in days[day].items():
+                before = sum(len(days[d].get(word, ())) for d in earlier)
+                if earlier and len(videos) >= least_videos and len(videos) * len(earlier) >= times_usual * before:
+                    rows.append((region, day, word, len(videos), before, len(earlier)))
+    return rows
+
+
+def keyless_chart_recovery(log):
+    rows, last, chart = [], None, None
+    for (partition, offset), r in sorted(log.messages.items(), key=lambda m: m[0]):
+        near = last and last[0] == partition and not last[1]["headers"] and abs(r["timestamp"] - last[1]["timestamp"]) <= dt.timedelta(minutes=1)
+        if not r["headers"]:
+            if not near:
+                chart = [offset, instant(r["timestamp"]), 0]
+            if not (near and r["value"] and r["value"] == last[1]["value"]):
+                chart[2] += 1
+                rows.append((partition, offset, *chart, text(brute.parse(r["value"]) or {}, "id")))
+        last = (partition, r)
+    return rows
+
+
 def plain(value):
     """Values that compare the same whichever side they come from."""
     if isinstance(value, dt.datetime):
@@ -245,6 +297,7 @@ REPORTS = [
     sliding_category_counts, language_mix, live_broadcast_share, late_messages, channel_concentration,
     publish_hour_profile, tag_counts, tag_pairs, video_trending_spans, trending_streaks, chart_entries_exits,
     peak_rank_per_video, time_to_trend, view_growth, cross_region_videos, region_chart_similarity,
+    keyless_chart_recovery,
 ]
 
 
@@ -261,3 +314,31 @@ def test_report(spark, tables, report):
     want = collections.Counter(tuple(map(plain, r)) for r in report(log))
     assert want or report is region_chart_similarity
     assert got == want
+
+
+def test_top_channels(spark, tables):
+    path, log = tables
+    want = top_channels(log)
+    got = {(r.region, r["rank"]): r for r in log_reports.top_channels(spark, path).collect()}
+    assert len(got) == len(want)
+    for region, rank, channel, titles, entries, videos in want:
+        r = got[region, rank]
+        assert (r.channel_id, r.entries, r.videos) == (channel, entries, videos) and r.channel_title in titles
+
+
+def test_trending_terms(spark, scratch):
+    """Ten days of made-up charts in which some words come in bursts."""
+    pick, rows, headers = random.Random(5), [], []
+    for day, region, pos in itertools.product(range(1, 11), ("FR", "US"), range(1, 9)):
+        if (day, region) == (4, "US"):
+            continue  # a day without a chart
+        common = ["Match", "ÉTÉ", "ｌｉｖｅ!", "été, été", "#2026", "नमस्ते", "_final_"][: 2 + day % 6]
+        title = None if pos == 8 else " ".join(pick.choices(common, k=2))
+        rows.append(video(f"v{pick.randrange(12)}", title=title))
+        headers.append(chart_headers(region, day * 10 + (region == "US"), pos, f"2026-03-{day:02}T23:30:00Z"))
+    path = f"{scratch}/tables"
+    log_rows(spark, rows, headers=headers).write.parquet(f"{path}/video_log.parquet")
+    stored, log = read_table(spark, path, "video_log"), Log(path)
+    for limits in [(3, 3, 7), (2, 2, 3), (1, 1, 1)]:
+        got = sorted(map(tuple, titles.trending_terms(stored, DEFAULT_TOPIC, *limits).collect()))
+        assert got and got == sorted(trending_terms(log, *limits))

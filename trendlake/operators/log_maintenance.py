@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.payload import parse_record, utf8_text
+from trendlake.operators.running import running
 from trendlake.schemas import DEFAULT_TOPIC
 from trendlake.sources.landed import parsed_pages
-from trendlake.sources.log import MESSAGE_KEY, possible_copies, topic_messages
+from trendlake.sources.log import MESSAGE_KEY, distinct_messages, possible_copies, topic_messages
 
 
 # Reference SQL (DuckDB) for offset_gaps over a `video_log` view.
@@ -99,3 +100,40 @@ def offset_gaps(log: DataFrame) -> DataFrame:
         "first_ts",
         "last_ts",
     )
+
+
+def keyless_chart_recovery(log: DataFrame, topic: str = DEFAULT_TOPIC, gap_seconds: int = 60) -> DataFrame:
+    """The chart and rank of each message that an older producer sent without headers.
+
+    That producer appended one chart at a time, in rank order.  A chart ends
+    where more than `gap_seconds` pass between two messages or one with headers
+    comes between.  A value that repeats the one just before it is a retry and has
+    no rank; bad values keep theirs.  Values are compared by digest, and all
+    running values are worked out in blocks of offsets.
+    """
+    messages = topic_messages(log, topic).select(
+        "partition",
+        "offset",
+        "timestamp",
+        (F.coalesce(F.size("headers"), F.lit(0)) <= 0).alias("keyless"),
+        F.when(F.length("value") > 0, F.sha2("value", 256)).alias("digest"),
+        parse_record(utf8_text(F.col("value")), ["id"])["id"].alias("video_id"),
+    )
+    last = F.struct("offset", F.unix_micros("timestamp").alias("at"), "keyless", "digest")
+    rows = distinct_messages(messages).withColumn("_this", last)
+    rows = running(rows, "partition", "offset", "_this", "_last", F.max, include_current=False)
+    near = F.abs(F.col("_this.at") - F.col("_last.at")) <= gap_seconds * 1_000_000
+    follows = F.coalesce(F.col("_last.keyless") & near, F.lit(False))
+    retry = follows & F.coalesce(F.col("digest") == F.col("_last.digest"), F.lit(False))
+    rows = rows.select("*", (F.col("keyless") & ~follows).alias("_first"), (F.col("keyless") & ~retry).alias("_ranked"))
+    rows = running(rows.withColumn("_one", F.col("_ranked").cast("int")), "partition", "offset", "_one", "_count", F.sum)
+    start = F.when(F.col("_first"), F.struct("offset", "timestamp", "_count"))
+    rows = running(rows.withColumn("_begins", start), "partition", "offset", "_begins", "chart", F.max)
+    return rows.where("_ranked").select(
+        "partition",
+        "offset",
+        F.col("chart.offset").alias("chart_offset"),
+        F.col("chart.timestamp").alias("chart_at"),
+        (F.col("_count") - F.col("chart._count") + 1).cast("int").alias("rank"),
+        "video_id",
+    )

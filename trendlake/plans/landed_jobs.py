@@ -9,7 +9,7 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import catalog, chains, csv_records, reports
@@ -56,6 +56,13 @@ def duplicate_chart_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chains.duplicate_chart_pages(read_table(spark, tables_dir, CHART_PAGES))
 
 
+def chart_message_headers() -> Column:
+    """Headers that place a published chart item: its region, poll, chart position and poll time."""
+    polled_at = F.date_format("polled_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    named = {"region": F.col("region_code"), "poll_id": F.col("poll_id"), "chart_pos": F.col("chart_pos"), "polled_at": polled_at}
+    return F.array(*(F.struct(F.lit(k).alias("key"), F.encode(v.cast("string"), "UTF-8").alias("value")) for k, v in named.items()))
+
+
 def ingest_charts(chart_pages: DataFrame, log_path: str, prior_log: DataFrame | None, regions=("FR",)) -> DataFrame:
     """Publish every reachable item of the chosen regions' polls to the log; returns the items.
 
@@ -65,14 +72,7 @@ def ingest_charts(chart_pages: DataFrame, log_path: str, prior_log: DataFrame |
     """
     items, failed = chains.chart_ingest_items(chart_pages, regions)
     quarantined_responses(failed).write.mode("append").parquet(f"{log_path}_quarantine")
-    polled_at = F.date_format("polled_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    headers = F.array(
-        F.struct(F.lit("region").alias("key"), F.encode("region_code", "UTF-8").alias("value")),
-        F.struct(F.lit("poll_id").alias("key"), F.encode(F.col("poll_id").cast("string"), "UTF-8").alias("value")),
-        F.struct(F.lit("chart_pos").alias("key"), F.encode(F.col("chart_pos").cast("string"), "UTF-8").alias("value")),
-        F.struct(F.lit("polled_at").alias("key"), F.encode(polled_at, "UTF-8").alias("value")),
-    )
-    rows = to_log_rows(items.withColumn("text", F.col("value")), prior_log=prior_log, headers=headers)
+    rows = to_log_rows(items.withColumn("text", F.col("value")), prior_log=prior_log, headers=chart_message_headers())
     append_to_log(rows, log_path)
     return rows.select("poll_id", "region_code", "chart_pos", "video_id", F.col("text").alias("value"))
 

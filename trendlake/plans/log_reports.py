@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import analytics, catalog, observations, parse, regions, reports, sketches
+from trendlake.operators import analytics, catalog, log_maintenance, observations, parse, regions, reports, sketches, titles
 from trendlake.sources.log import log_scan as scan_log
 from trendlake.tables import CATEGORY_PAGES, CHART_PAGES, DETAIL_PAGES, LOG, read_table
 
@@ -235,3 +235,15 @@ def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trendlake.operators import models
 
     return models.view_forecast(_log(spark, tables_dir))
+
+
+def keyless_chart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_maintenance.keyless_chart_recovery(_log(spark, tables_dir))
+
+
+def trending_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return titles.trending_terms(_log(spark, tables_dir))
+
+
+def title_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return titles.title_change_effect(read_table(spark, tables_dir, DETAIL_PAGES))
