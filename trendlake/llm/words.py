@@ -93,11 +93,15 @@ def _layout(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             more = length > k
             code[more] = code[more] << 6 | data[leads[more] + k] & 0x3F
         kind = _character_kinds()[np.minimum(code, 0x20000)]
-        outside = (kind == _MARK) | (kind == _STOP)
+        special = np.flatnonzero(kind != _LETTER)
+        if not len(special):
+            continue
+        leads, length, kind = leads[special], length[special], kind[special]
+        own = kind == _WORD
         for k in range(4):
-            inside[leads[outside & (length > k)] + k] = False
-        begins[leads[kind == _WORD]] = True
-        begins[(leads + length)[kind == _WORD]] = True
+            inside[leads[~own & (length > k)] + k] = False
+        begins[leads[own]] = True
+        begins[(leads + length)[own]] = True
         ends[leads[kind == _STOP]] = True
     return inside, begins[:-1], ends
 
