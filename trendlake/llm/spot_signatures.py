@@ -45,7 +45,8 @@ def signatures(text: str | None) -> np.ndarray:
     words = plain_tokens(text).hashes
     if not len(words):
         return words
-    common = np.isin(words, _ANCHOR_HASHES)
+    nearest = _ANCHOR_HASHES.searchsorted(words)
+    common = _ANCHOR_HASHES.take(nearest, mode="clip") == words
     share = max(MORE_ANCHORS / max(len(words), MORE_ANCHORS), 1 / 8)
     anchors = np.flatnonzero(common | (words >> np.uint64(32) < np.uint64(share * (1 << 32))))
     content = np.flatnonzero(~common)

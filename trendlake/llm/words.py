@@ -16,6 +16,8 @@ CHUNK_BYTES = 1 << 21
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(1 << 12, 0xD6E8FEB86659FD93, dtype=np.uint64))
+_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_SHIFTS = np.uint64(30), np.uint64(27), np.uint64(31)
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -40,11 +42,12 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> np.uint64(27))
-    x = x * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> _SHIFTS[0])
+    x *= _FACTORS[0]
+    x ^= x >> _SHIFTS[1]
+    x *= _FACTORS[1]
+    x ^= x >> _SHIFTS[2]
+    return x
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
@@ -52,9 +55,18 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
 
 def _hash_runs(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One hash per run of bytes inside words; starts holds the runs' first positions."""
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    codes = _BYTE_CODES[data] * _POWERS[place & 0xFFF] + (place >> 12).astype(np.uint64)
-    codes[~inside] = 0
+    lengths = np.empty_like(starts)
+    np.subtract(starts[1:], starts[:-1], out=lengths[:-1])
+    lengths[-1] = len(data) - starts[-1]
+    place = np.arange(len(data))
+    place -= np.repeat(starts, lengths)
+    codes = _BYTE_CODES.take(data)
+    if lengths.max() <= len(_POWERS):
+        codes *= _POWERS.take(place)
+    else:
+        codes *= _POWERS.take(place & 0xFFF)
+        codes += (place >> 12).astype(np.uint64)
+    codes *= inside
     return mix(np.add.reduceat(codes, starts))
 
 
@@ -81,7 +93,7 @@ def _character_kinds() -> np.ndarray:
 
 def _layout(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which bytes of a UTF-8 text belong to words, begin a word whatever stands before them, and end a sentence."""
-    inside, begins, ends = _ALNUM[data], np.zeros(len(data) + 1, dtype=bool), _ENDS_SENTENCE[data]
+    inside, begins, ends = _ALNUM.take(data), np.zeros(len(data) + 1, dtype=bool), _ENDS_SENTENCE.take(data)
     for a in range(0, len(data), CHUNK_BYTES):
         leads = a + np.flatnonzero(data[a : a + CHUNK_BYTES] >= 0xC2)
         if not len(leads):
@@ -91,6 +103,8 @@ def _layout(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         code = first & (0x7F >> length)
         for k in range(1, 4):
             more = length > k
+            if not more.any():
+                break
             code[more] = code[more] << 6 | data[leads[more] + k] & 0x3F
         kind = _character_kinds()[np.minimum(code, 0x20000)]
         special = np.flatnonzero(kind != _LETTER)
@@ -122,8 +136,8 @@ def spaced_words(text: str | None) -> np.ndarray:
     """Hashes of the words between ASCII white space, A-Z lower-cased, in order."""
     if not text:
         return np.empty(0, dtype=np.uint64)
-    data = _LOWER[np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)]
-    inside = ~_WHITE[data]
+    data = _LOWER.take(np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8))
+    inside = ~_WHITE.take(data)
     found = []
     for a, b in _chunks(data, inside):
         starts = _starts(inside[a:b])
@@ -148,13 +162,14 @@ class Tokens:
 
 def _lower_latin(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased bytes of ASCII and Latin-1 letters, and where capitals begin."""
-    lower = _LOWER[data]
+    lower = _LOWER.take(data)
     capital = lower != data
-    if len(data) > 1:
-        second = data[1:]
-        accented = (data[:-1] == 0xC3) & (second >= 0x80) & (second <= 0x9E) & (second != 0x97)
-        lower[1:][accented] += 0x20
-        capital[:-1] |= accented
+    leads = np.flatnonzero(data[:-1] == 0xC3)
+    if len(leads):
+        second = data[leads + 1]
+        accented = leads[(second >= 0x80) & (second <= 0x9E) & (second != 0x97)]
+        lower[accented + 1] += 0x20
+        capital[accented] = True
     return lower, capital
 
 
@@ -176,9 +191,12 @@ def plain_tokens(text: str | None) -> Tokens:
                 continue
             lower, capital = _lower_latin(piece)
             digit = (piece >= 0x30) & (piece <= 0x39)
-            breaks = np.cumsum(ends_sentence)[starts]
-            opens = np.diff(breaks, prepend=0 if not opens_next else -1) > 0
             first = starts[0]
+            # Whether a sentence ends between each word and the next, which then opens one.
+            ended = np.logical_or.reduceat(ends_sentence, starts)
+            opens = np.empty_like(ended)
+            opens[0] = opens_next or ends_sentence[:first].any()
+            opens[1:] = ended[:-1]
             parts.append(
                 Tokens(
                     _hash_runs(lower[first:], within[first:], starts - first),
@@ -187,7 +205,7 @@ def plain_tokens(text: str | None) -> Tokens:
                     opens,
                 )
             )
-            opens_next = bool(ends_sentence[starts[-1] :].any())
+            opens_next = bool(ended[-1])
     if not parts:
         none = np.empty(0, dtype=bool)
         return Tokens(np.empty(0, dtype=np.uint64), none, none, none)
