@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from trendlake.llm import language, toxicity, words
+from trendlake.llm import language, spot_signatures, toxicity, words
 from trendlake.llm.decontamination import find_benchmark_items
 from trendlake.llm.licenses import NOTICES, scan_licenses
 from trendlake.llm.near_duplicates import near_duplicates
@@ -156,6 +158,26 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert likeness(signatures(one), signatures(one[:600]), least=0.8) == 0.0
 
 
+def test_short_texts_are_fingerprinted_together(monkeypatch):
+    prose = "The cat sat on the mat, and 12 of the Élèves saw it. 漢字かな交じり文!"
+    texts = [*ODD, "the", "the of", "The word", *(prose[k:] for k in range(60)), *(prose[:k] for k in range(60))]
+    alone = [signatures(t).tolist() for t in texts]
+    passes, real = [], spot_signatures.plain_tokens
+    monkeypatch.setattr(spot_signatures, "plain_tokens", lambda text: passes.append(real(text)) or passes[-1])
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(texts[::-1])], names=["a", "b"])
+    (found,) = spot_signatures._compare(iter([batch]), 2, 0.0, ["a", "b", "alike"])
+    together = [np.array(s, np.int64).view(np.uint64).tolist() for s in found.column(0).to_pylist()]
+    assert together == alone and found.column(1).to_pylist() == found.column(0).to_pylist()[::-1]
+    assert len(passes) < 20 < len(texts)
+    assert not any({"number", "capital", "opens"} & vars(tokens).keys() for tokens in passes)
+
+
+def test_stored_fingerprints_stay_comparable():
+    texts = [*ODD, "The cat sat on the mat, and 12 of the Élèves saw it.", "漢字かな交じり文"]
+    digests = [hashlib.sha256(signatures(t).tobytes()).hexdigest()[:8] for t in texts]
+    assert digests == "e3b0c442 e3b0c442 e3b0c442 8c57e2e2 e3b0c442 509d6243 e7ba4b27 57ead0f7 b063a345 5a7c2864".split()
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "A train leaves Paris at 60 km per hour and after 60 minutes it meets Anna near the old bridge."
     other = item.replace("60", "85").replace("Paris", "Rome").replace("Anna", "Otto")

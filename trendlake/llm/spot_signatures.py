op7_fingerprints: fingerprint short texts together

Symptom: Fingerprinting takes 604 CPU seconds per GB of documents, 514 of them in Python.
Evidence: A profile shows that most of the time goes into some forty array calls per text, into marks for names and numbers that fingerprints never read, and into np.unique on small sets.
Fix: Short texts are split into words and chained together in one pass, the marks are worked out when first asked for, and small sets are sorted. Rows are handled 200 at a time, so fewer results are held at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 775 -> 519 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 56 -> 34 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6205 -> 3113 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 62 -> 33 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 734 -> 321 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 55 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,14 +9,14 @@ are told apart without looking into them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.words import chain, hash_words, mix, plain_tokens
+from trendlake.llm.words import chain, distinct, hash_words, mix, plain_tokens
 from trendlake.llm.workers import in_slices
 
 #: Common words of English, French, German and Spanish.
@@ -30,6 +30,8 @@ ANCHORS = (
 CHAIN_WORDS = 2
 MORE_ANCHORS = 64
 PARTITION_BASE = 1.25
+CHARACTERS_TOGETHER = 1 << 15
+ROWS_TOGETHER = 200
 
 _ANCHOR_HASHES = np.unique(hash_words(ANCHORS))
 
@@ -42,19 +44,54 @@ def signatures(text: str | None) -> np.ndarray:
     falls little by little as texts grow, so a word more or less never changes much.
     Only a text without words has no signatures.
     """
-    words = plain_tokens(text).hashes
-    if not len(words):
-        return words
+    return _signature_sets([text])[0]
+
+
+def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts in order, and how many there are up to the end of each text."""
+    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    # A line break between two texts belongs to no word.
+    tokens = plain_tokens(b"\n".join(encoded))
+    return tokens.hashes, tokens.starts.searchsorted(np.cumsum([len(e) + 1 for e in encoded]))
+
+
+def _signature_sets(texts: list[str | None]) -> list[np.ndarray]:
+    """The signatures of each text, found in one pass over all of them."""
+    words, ends = _words(texts)
+    counts = np.diff(ends, prepend=0)
     nearest = _ANCHOR_HASHES.searchsorted(words)
     common = _ANCHOR_HASHES.take(nearest, mode="clip") == words
-    share = max(MORE_ANCHORS / max(len(words), MORE_ANCHORS), 1 / 8)
-    anchors = np.flatnonzero(common | (words >> np.uint64(32) < np.uint64(share * (1 << 32))))
+    del nearest
+    share = np.maximum(MORE_ANCHORS / np.maximum(counts, MORE_ANCHORS), 1 / 8)
+    chosen = words >> np.uint64(32) < np.repeat((share * (1 << 32)).astype(np.uint64), counts)
+    anchors = np.flatnonzero(common | chosen)
     content = np.flatnonzero(~common)
-    following = np.searchsorted(content, anchors, "right")
+    # The place among the content words of the one that follows each anchor, and where its text ends there.
+    following = content.searchsorted(anchors, "right")
+    last = np.repeat(content.searchsorted(ends), np.diff(anchors.searchsorted(ends), prepend=0))
+    whole = following + CHAIN_WORDS <= last
+    anchors, following = anchors[whole], following[whole]
     chains = chain(words[content], CHAIN_WORDS)
-    whole = following < len(chains)
-    found = mix(words[anchors[whole]] + mix(chains[following[whole]]))
-    return np.unique(found if len(found) else chain(words, min(CHAIN_WORDS, len(words))))
+    found = mix(words[anchors] + mix(chains[following]))
+    sets, first, begin = [], 0, 0
+    for end, to in zip(ends.tolist(), anchors.searchsorted(ends).tolist()):
+        sets.append(distinct(found[first:to] if to > first else chain(words[begin:end], min(CHAIN_WORDS, end - begin))))
+        first, begin = to, end
+    return sets
+
+
+def _together(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, short ones several at a time."""
+    group, length = [], 0
+    for text in texts:
+        size = len(text or "")
+        if group and length + size > CHARACTERS_TOGETHER:
+            yield group
+            group, length = [], 0
+        group.append(text)
+        length += size
+    if group:
+        yield group
 
 
 def size_partition(size: int) -> int:
@@ -79,13 +116,13 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
 def _compare(batches: Iterator[pa.RecordBatch], texts: int, least: float, names: list[str]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.list_(pa.int64())] * texts + [pa.float64()] * (texts - 1)
     for batch in batches:
-        columns: list[list] = [[] for _ in kinds]
-        for row in zip(*batch.columns[:texts]):
-            sets = [signatures(text.as_py()) for text in row]
-            values = [s.view(np.int64) for s in sets] + [likeness(sets[0], other, least) for other in sets[1:]]
-            for column, value in zip(columns, values):
-                column.append(value)
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+        columns = [
+            [s for group in _together(text.as_py() for text in column) for s in _signature_sets(group)]
+            for column in batch.columns[:texts]
+        ]
+        alike = [[likeness(a, b, least) for a, b in zip(columns[0], other)] for other in columns[1:]]
+        sets = [[s.view(np.int64) for s in column] for column in columns]
+        arrays = [pa.array(c, k) for c, k in zip(sets + alike, kinds)]
         yield pa.RecordBatch.from_arrays([*arrays, *batch.columns[texts:]], names=names)
 
 
@@ -103,4 +140,5 @@ def compare_texts(docs: DataFrame, text_col: str, others: list[str], keep: list[
     schema = ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
     schema += "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     work = docs.select(*(F.col(c).alias(f"__{k}") for k, c in enumerate(columns)), *keep)
-    return work.mapInArrow(in_slices(lambda batches: _compare(batches, len(columns), least, names + keep)), schema)
+    step = in_slices(lambda batches: _compare(batches, len(columns), least, names + keep), ROWS_TOGETHER)
+    return work.mapInArrow(step, schema)

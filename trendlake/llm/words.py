@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -149,69 +149,77 @@ def spaced_words(text: str | None) -> np.ndarray:
 
 @dataclass
 class Tokens:
-    """Words of letters and digits, with what is needed to tell names and numbers."""
+    """Words of letters and digits.  What tells names and numbers is worked out when it is first asked for."""
 
     hashes: np.ndarray
-    number: np.ndarray  # has an ASCII digit
-    capital: np.ndarray  # begins with a capital letter
-    opens: np.ndarray  # first word of the text, a line or a sentence
+    starts: np.ndarray  # first byte of each word
+    _data: np.ndarray
+    _inside: np.ndarray
+    _ends: np.ndarray
 
     def __len__(self) -> int:
         return len(self.hashes)
 
+    @cached_property
+    def number(self) -> np.ndarray:
+        """Which words have an ASCII digit."""
+        digit = self._data >= 0x30
+        digit &= self._data <= 0x39
+        digit &= self._inside
+        return self._any(digit)
 
-def _lower_latin(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased bytes of ASCII and Latin-1 letters, and where capitals begin."""
+    @cached_property
+    def capital(self) -> np.ndarray:
+        """Which words begin with a capital letter."""
+        first, second = self._data[self.starts], self._data.take(self.starts + 1, mode="clip")
+        return (first >= ord("A")) & (first <= ord("Z")) | (first == 0xC3) & _accented_capital(second)
+
+    @cached_property
+    def opens(self) -> np.ndarray:
+        """Which words are the first of the text, a line or a sentence."""
+        opens = np.ones(len(self), dtype=bool)
+        opens[1:] = self._any(self._ends)[:-1]
+        return opens
+
+    def _any(self, marks: np.ndarray) -> np.ndarray:
+        """Whether a byte is marked between the start of each word and the next."""
+        return np.logical_or.reduceat(marks, self.starts) if len(self) else np.empty(0, dtype=bool)
+
+
+def _accented_capital(second: np.ndarray) -> np.ndarray:
+    """Which second bytes make a Latin-1 capital after 0xC3."""
+    return (second >= 0x80) & (second <= 0x9E) & (second != 0x97)
+
+
+def _lower_latin(data: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII and Latin-1 letters in lower case."""
     lower = _LOWER.take(data)
-    capital = lower != data
-    leads = np.flatnonzero(data[:-1] == 0xC3)
-    if len(leads):
-        second = data[leads + 1]
-        accented = leads[(second >= 0x80) & (second <= 0x9E) & (second != 0x97)]
-        lower[accented + 1] += 0x20
-        capital[accented] = True
-    return lower, capital
+    seconds = np.flatnonzero(data[:-1] == 0xC3) + 1
+    if len(seconds):
+        lower[seconds[_accented_capital(data[seconds])]] += 0x20
+    return lower
 
 
-def plain_tokens(text: str | None) -> Tokens:
+def plain_tokens(text: str | bytes | None) -> Tokens:
     """Words between anything that is neither letter nor digit, case folded.
 
-    In scripts without spaces between words, every character is a word.
+    In scripts without spaces between words, every character is a word.  Bytes are
+    taken as UTF-8.
     """
-    parts = []
-    if text:
-        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-        inside, begins, ends = _layout(data)
-        opens_next = True
-        for a, b in _chunks(data, inside & ~begins):
-            piece, within, ends_sentence = data[a:b], inside[a:b], ends[a:b]
-            starts = _starts(within, begins[a:b])
-            if not len(starts):
-                opens_next |= bool(ends_sentence.any())
-                continue
-            lower, capital = _lower_latin(piece)
-            digit = (piece >= 0x30) & (piece <= 0x39)
-            first = starts[0]
-            # Whether a sentence ends between each word and the next, which then opens one.
-            ended = np.logical_or.reduceat(ends_sentence, starts)
-            opens = np.empty_like(ended)
-            opens[0] = opens_next or ends_sentence[:first].any()
-            opens[1:] = ended[:-1]
-            parts.append(
-                Tokens(
-                    _hash_runs(lower[first:], within[first:], starts - first),
-                    np.logical_or.reduceat(digit & within, starts),
-                    capital[starts],
-                    opens,
-                )
-            )
-            opens_next = bool(ended[-1])
-    if not parts:
-        none = np.empty(0, dtype=bool)
-        return Tokens(np.empty(0, dtype=np.uint64), none, none, none)
-    if len(parts) == 1:
-        return parts[0]
-    return Tokens(*(np.concatenate([getattr(p, f) for p in parts]) for f in ("hashes", "number", "capital", "opens")))
+    if isinstance(text, str):
+        text = text.encode("utf-8", "surrogatepass")
+    data = np.frombuffer(text or b"", dtype=np.uint8)
+    inside, begins, ends = _layout(data)
+    starts = _starts(inside, begins)
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    done = 0
+    for _, end in _chunks(data, inside & ~begins):
+        upto = int(starts.searchsorted(end))
+        if upto > done:
+            first = starts[done]
+            hashes[done:upto] = _hash_runs(_lower_latin(data[first:end]), inside[first:end], starts[done:upto] - first)
+            done = upto
+    return Tokens(hashes, starts, data, inside, ends)
 
 
 def hash_words(words: list[str]) -> np.ndarray:
@@ -235,6 +243,14 @@ def chain(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The sorted set of these hashes; for the few thousand of a text, sorting beats np.unique's hash table."""
+    ordered = np.sort(hashes)
+    fresh = np.ones(len(ordered), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    return ordered[fresh]
+
+
 def shingles(hashes: np.ndarray, length: int) -> np.ndarray:
     """The sorted set of runs of `length` words; a shorter text is one run, an empty one none."""
     if not len(hashes):
